@@ -191,7 +191,7 @@ FROM posts
 JOIN_TAGS_SQL = """
 SELECT DISTINCT snapshot_id,
        CASE WHEN tags IS NULL THEN NULL
-            ELSE array_to_string(list_filter(tags, x -> x IS NOT NULL), ',') END AS tags_text
+            ELSE array_to_string(list_filter(tags, lambda x: x IS NOT NULL), ',') END AS tags_text
 FROM posts
 """
 
