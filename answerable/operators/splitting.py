@@ -5,8 +5,8 @@ single-task window: rows are hash-partitioned by the first hex digits of
 their key (a uniform prefix, so buckets are evenly sized whatever the ids),
 ranked inside each bucket, and shifted by the number of rows in all smaller
 buckets.  The per-bucket counts form a table of at most ``16**prefix_digits``
-rows, the only thing broadcast, and it is computed from the same shuffle as
-the ranking so the input is evaluated once.
+rows, the only thing broadcast; the bucketed rows are checkpointed once and
+feed both the counts and the ranking, so the input is evaluated once.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from answerable.workspace import shared_root
+
 DEFAULT_SEED = 42
 DEFAULT_TEST_RATIO = 0.1
 DEFAULT_VAL_RATIO = 0.1
@@ -41,7 +43,11 @@ def shuffle_positions(
     keyed = df.withColumn("_key", shuffle_key(id_col, seed)).withColumn(
         "_bucket", F.substring("_key", 1, prefix_digits)
     )
-    by_bucket = keyed.repartition("_bucket")
+    # The rows are needed twice (bucket sizes, then ranks); a reliable checkpoint
+    # in the shared folder computes the upstream once and keeps the bucket
+    # partitioning, so neither branch shuffles again.
+    shared_root(df.sparkSession)
+    by_bucket = keyed.repartition("_bucket").checkpoint(eager=True)
     counts = by_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # Bounded table (at most 16**prefix_digits rows): running offsets and the total.
     everything = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from answerable import workspace
 from answerable.functions.cleaning import clean_html
 from answerable.operators import models, splitting
-from answerable.operators.snapshots import has_tag, lacks_marker, encode_label
+from answerable.operators.snapshots import encode_label, lacks_marker
 from answerable.plans.common import stop_words, training_examples
 from answerable.plans.examples import prepare_training_splits_job
 from answerable.sources import pages as page_source
@@ -186,7 +186,10 @@ def daily_train_and_report_job(spark: SparkSession, tables_dir: str, out_root: s
         examples = examples.withColumn("run_date", F.lit(day).cast("date"))
         store.write_splits(examples.select("question_id", "question", "outcome", "split", "run_date"),
                            f"{out_root}/examples", partition_by=("run_date",))
-        written = spark.read.parquet(f"{out_root}/examples").where(F.col("run_date") == F.lit(day).cast("date"))
+        if not _exists(spark, f"{out_root}/examples/run_date={day}"):
+            continue
+        written = spark.read.schema(store.EXAMPLE_SCHEMA + ", run_date DATE").parquet(f"{out_root}/examples")
+        written = written.where(F.col("run_date") == F.lit(day).cast("date"))
         if written.where(F.col("split") == "train").limit(1).count() == 0:
             continue
         fitted = models.fit_tfidf_logistic(written, words)
@@ -199,6 +202,12 @@ def daily_train_and_report_job(spark: SparkSession, tables_dir: str, out_root: s
     return out_root
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def daily_train_and_report(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Per run_date, model and split: rows and accuracy of that day's fitted model."""
     root = daily_train_and_report_job(spark, tables_dir, workspace.new_location(spark, "daily"), run_date)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from answerable.sources.jsonio import (
     field,
-    is_blank,
     is_one_object,
     trimmed,
     typed_boolean,
@@ -40,28 +39,31 @@ def parse_landings(pages: DataFrame) -> DataFrame:
     """One row per landing with the parsed response and the first reason it is unusable.
 
     Landings are deduplicated by fetch_id (a page landed twice repeats the row).
+    The trimmed text, its parse and its validity are separate columns, so each
+    large payload is trimmed and parsed once.
     """
     base = pages.select(*LANDING_COLUMNS, "payload").dropDuplicates(["fetch_id"])
-    text = trimmed("payload")
-    parsed = F.from_json(text, RESPONSE_SCHEMA)
+    text = base.select(*LANDING_COLUMNS, trimmed("payload").alias("_text")).drop("payload")
+    parsed = text.select(
+        *LANDING_COLUMNS,
+        (F.col("_text").isNull() | (F.col("_text") == F.lit(""))).alias("_blank"),
+        is_one_object(F.col("_text")).alias("_object"),
+        F.from_json("_text", RESPONSE_SCHEMA).alias("_parsed"),
+    )
     reason = (
         F.when(F.col("http_status") != F.lit(200), F.lit("http_status"))
-        .when(is_blank("payload"), F.lit("empty"))
-        .when(~is_one_object(text), F.lit("malformed"))
-        .when(parsed["items"].isNull(), F.lit("no_items"))
+        .when(F.col("_blank"), F.lit("empty"))
+        .when(~F.col("_object"), F.lit("malformed"))
+        .when(F.col("_parsed.items").isNull(), F.lit("no_items"))
     )
-    return base.select(
+    flagged = parsed.select(*LANDING_COLUMNS, reason.alias("reason"), "_parsed")
+    usable = F.col("reason").isNull()
+    return flagged.select(
         *LANDING_COLUMNS,
-        F.inline(
-            F.array(
-                F.struct(
-                    reason.alias("reason"),
-                    F.when(reason.isNull(), parsed["items"]).alias("items"),
-                    F.when(reason.isNull(), typed_boolean(parsed["has_more"])).alias("has_more"),
-                    F.when(reason.isNull(), typed_long(parsed["quota_remaining"])).alias("quota_remaining"),
-                )
-            )
-        ),
+        "reason",
+        F.when(usable, F.col("_parsed.items")).alias("items"),
+        F.when(usable, typed_boolean(F.col("_parsed.has_more"))).alias("has_more"),
+        F.when(usable, typed_long(F.col("_parsed.quota_remaining"))).alias("quota_remaining"),
     )
 
 
