@@ -141,3 +141,22 @@ def score_request_batch_job(spark: SparkSession, tables_dir: str, replies_path:
 def format_prediction(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """The JSON reply text of each scored request."""
     return score_request_batch(spark, tables_dir, model_id).select("request_id", "reply")
+
+
+def score_requests_with_model(model, requests: DataFrame) -> DataFrame:
+    """Score valid requests with a fitted text-to-prediction ``PipelineModel``.
+
+    The model is loaded once by the caller (``store.load_model``) and applied
+    to the whole table or stream; the whole request text is cleaned first.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    parts = request_source.with_request_parts(requests).where(F.col("valid"))
+    rows = parts.select(*request_source.REQUEST_COLUMNS, clean_html("question").alias("question"))
+    scored = model.transform(rows)
+    return scored.select(
+        *request_source.REQUEST_COLUMNS,
+        vector_to_array("probability")[1].alias("probability"),
+        "prediction",
+        scoring.format_prediction("prediction").alias("reply"),
+    )

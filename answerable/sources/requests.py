@@ -8,41 +8,41 @@ serves batch tables and streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerable.sources.jsonio import field, is_blank, is_one_object, trimmed, typed_string, variant_type
+from answerable.sources.jsonio import is_one_object, trimmed, variant_type
 
 REQUEST_COLUMNS = ("request_id", "client_id", "received_at")
 
 
-def request_parts(payload: Column | str) -> dict[str, Column]:
-    """Columns describing a payload: question, valid, reason (first failing check)."""
-    text = trimmed(payload)
-    data = F.from_json(text, "data variant")["data"]
-    data_type = variant_type(data)
-    blank = is_blank(payload)
-    obj = is_one_object(text)
-    no_data = data.isNull() | F.is_variant_null(data)
+def with_request_parts(requests: DataFrame) -> DataFrame:
+    """Add question, valid and reason (first failing check) to each request row.
+
+    The trimmed text, its parse and the type of ``data`` are separate columns,
+    so each payload is trimmed and parsed once.
+    """
+    cols = requests.columns
+    text = requests.select(*cols, trimmed("payload").alias("_text"))
+    parsed = text.select(
+        *cols,
+        (F.col("_text").isNull() | (F.col("_text") == F.lit(""))).alias("_blank"),
+        is_one_object(F.col("_text")).alias("_object"),
+        F.from_json("_text", "data variant")["data"].alias("_data"),
+    )
+    typed = parsed.select(*cols, "_blank", "_object", "_data", variant_type(F.col("_data")).alias("_type"))
     reason = (
-        F.when(blank, F.lit("missing"))
-        .when(~obj, F.lit("malformed"))
-        .when(no_data, F.lit("no_data"))
-        .when(data_type != F.lit("STRING"), F.lit("not_text"))
+        F.when(F.col("_blank"), F.lit("missing"))
+        .when(~F.col("_object"), F.lit("malformed"))
+        .when(F.col("_data").isNull() | F.is_variant_null(F.col("_data")), F.lit("no_data"))
+        .when(F.col("_type") != F.lit("STRING"), F.lit("not_text"))
     )
-    return {
-        "reason": reason,
-        "valid": reason.isNull(),
-        "question": F.when(reason.isNull(), typed_string(data)),
-    }
-
-
-def with_request_parts(requests: DataFrame) -> DataFrame:
-    """Add question, valid and reason to each request row."""
-    parts = request_parts("payload")
-    return requests.select(
-        *requests.columns,
-        F.inline(F.array(F.struct(*[v.alias(k) for k, v in parts.items()]))),
+    flagged = typed.select(*cols, "_data", reason.alias("reason"))
+    return flagged.select(
+        *cols,
+        F.when(F.col("reason").isNull(), F.variant_get(F.col("_data"), "$", "string")).alias("question"),
+        F.col("reason").isNull().alias("valid"),
+        "reason",
     )
 
 
