@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from answerable.plans import crawl, posts
+from answerable.plans import crawl, posts, reports
 
 TABLES = ("posts", "api_pages", "predict_requests", "post_vectors", "stop_words", "models", "model_weights")
 
@@ -26,6 +26,7 @@ CASES = [
     (posts.strip_attribute_tags, posts.STRIP_ATTRIBUTE_TAGS_SQL),
     (posts.strip_bare_tags, posts.STRIP_BARE_TAGS_SQL),
     (crawl.limit_pages, crawl.LIMIT_PAGES_SQL),
+    (reports.tag_answer_rate_by_month, reports.TAG_ANSWER_RATE_BY_MONTH_SQL),
 ]
 
 
