@@ -111,19 +111,20 @@ def encode_label(is_answered: Column | str) -> Column:
 
 
 def filter_by_tag(posts: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
-    return distinct_snapshots(posts, "question_id", "tags").where(has_tag("tags", tag)).select(
-        "snapshot_id", "question_id"
-    )
+    """Snapshots whose tags hold ``tag``.
+
+    Rows sharing a snapshot_id are full copies, so every filter here runs
+    before the deduplication: it reaches the scan and shrinks the shuffle.
+    """
+    return distinct_snapshots(posts.where(has_tag("tags", tag)), "question_id")
 
 
 def filter_by_site(posts: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    return distinct_snapshots(posts, "question_id", "site").where(site_is("site", site))
+    return distinct_snapshots(posts.where(site_is("site", site)), "question_id", "site")
 
 
 def filter_by_date(posts: DataFrame, to_date: int = DEFAULT_TO_DATE) -> DataFrame:
-    return distinct_snapshots(posts, "question_id", "creation_date").where(
-        created_by("creation_date", to_date)
-    )
+    return distinct_snapshots(posts.where(created_by("creation_date", to_date)), "question_id", "creation_date")
 
 
 def _cleaned_once(df: DataFrame, body: str = "body", out: str = "cleaned") -> DataFrame:
@@ -140,7 +141,7 @@ def _cleaned_once(df: DataFrame, body: str = "body", out: str = "cleaned") -> Da
 
 def drop_marked(posts: DataFrame, marker: str = ERROR_MARKER) -> DataFrame:
     """Snapshots whose cleaned body exists and does not contain ``marker``."""
-    snaps = distinct_snapshots(posts, "question_id", "body").where(F.col("body").isNotNull())
+    snaps = distinct_snapshots(posts.where(F.col("body").isNotNull()), "question_id", "body")
     return _cleaned_once(snaps).where(lacks_marker("cleaned", marker)).select(
         "snapshot_id", "question_id"
     )
