@@ -38,6 +38,10 @@ ITEM_SCHEMA = (
     "creation_date TIMESTAMP, last_activity_date TIMESTAMP"
 )
 
+REPLY_SCHEMA = (
+    "request_id BIGINT, client_id STRING, received_at TIMESTAMP, probability DOUBLE, prediction DOUBLE, reply STRING"
+)
+
 
 def _stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(tables.SCHEMAS[table])
@@ -145,7 +149,7 @@ def score_request_stream(spark: SparkSession, source_dir: str, tables_dir: str,
     replies = score_requests(requests, spark, tables_dir, model_id)
     run_available(replies.writeStream.format("parquet").option("path", replies_path).outputMode("append"),
                   checkpoint)
-    return spark.read.parquet(replies_path)
+    return spark.read.schema(REPLY_SCHEMA).parquet(replies_path)
 
 
 def request_volume_by_hour(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,

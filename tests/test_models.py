@@ -60,3 +60,16 @@ def test_train_predictions_ignore_other_splits(spark, sf001):
     pa = {r.question_id: r.prediction for r in a.where("split = 'train'").collect()}
     pb = {r.question_id: r.prediction for r in b.where("split = 'train'").collect()}
     assert pa == pb
+
+
+def test_hashed_embedding_model_round_trip(spark, scratch):
+    rows = [(i, "train" if i % 5 else "test", f"word{i % 7} shared text {i % 3}", i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "question_id BIGINT, split STRING, question STRING, outcome BIGINT")
+    fitted = models.fit_hashed_embedding_classifier(df)
+    path = scratch + "/dl"
+    store.save_model(fitted.model, path)
+    again = store.load_model(path).transform(df.withColumn("outcome", F.col("outcome").cast("double")))
+    before = {r.question_id: (r.prediction, tuple(r.probability)) for r in fitted.predictions.collect()}
+    after = {r.question_id: (r.prediction, tuple(r.probability)) for r in again.collect()}
+    assert before == after
+    assert len(fitted.training_log) > 1

@@ -95,3 +95,25 @@ def test_request_reasons(spark):
     bad = {r.request_id: r.reason for r in requests.quarantine_bad_requests(df).collect()}
     assert bad == {2: "missing", 3: "missing", 4: "missing", 5: "malformed", 6: "no_data", 7: "not_text",
                    8: "no_data", 9: "not_text", 10: "malformed"}
+
+
+def test_completeness_report(spark):
+    full = [_item(i) for i in range(3)]
+    df = _landings(spark, [
+        (1, 7, 1, 0, 200, _page(full)),
+        (2, 7, 2, 1, 200, _page([_item(9, title=None), _item(9, is_answered=None)], has_more=False, quota=0)),
+        (3, 7, 2, 0, 200, _page(full)),
+        (4, 7, 4, 2, 200, _page(full)),
+        (5, 7, 3, 3, 502, None),
+        (6, 8, 1, 0, 429, '{"error_id": 502}'),
+    ])
+    landings = pages.parse_landings(df)
+    chosen = pages.chosen_landings(landings)
+    report = {r.run_id: r for r in crawl.ingest_completeness_report(landings, chosen, pages.explode_items(chosen)).collect()}
+    r = report[7]
+    assert (r.landings, r.usable_pages, r.kept_pages, r.items) == (5, 3, 2, 5)
+    assert (r.items_with_title, r.items_with_body, r.items_with_label, r.distinct_questions) == (4, 5, 4, 4)
+    assert r.last_has_more is False and r.min_quota_remaining == 0
+    e = report[8]
+    assert (e.landings, e.usable_pages, e.kept_pages, e.items, e.distinct_questions) == (1, 0, 0, 0, 0)
+    assert e.last_has_more is None and e.min_quota_remaining is None
