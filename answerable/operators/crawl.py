@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from answerable.sources.jsonio import field, typed_boolean, typed_long, typed_string
 from answerable.sources.pages import MAX_PAGES
 
 
@@ -36,31 +37,48 @@ def follow_page_chain(chosen: DataFrame, max_pages: int = MAX_PAGES) -> DataFram
     return marked.where(kept).select("run_id", "page", "fetch_id", "items")
 
 
-def ingest_completeness_report(landings: DataFrame, chosen: DataFrame, items: DataFrame,
-                               max_pages: int = MAX_PAGES) -> DataFrame:
-    """Per run: landings, usable and kept pages, items and populated fields, last flags."""
-    per_run = landings.groupBy("run_id").agg(F.count_distinct("fetch_id").alias("landings"))
+def ingest_completeness_report(pages: DataFrame, chosen: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Per run: landings, usable and kept pages, items and populated fields, last flags.
+
+    ``pages`` are the raw landings (only fetch_id and run_id are read) and
+    ``chosen`` the winning usable landing of each run page.  Item counts are
+    taken from each kept page's item array, so items are never exploded; the
+    distinct questions of a run come from at most ``max_pages`` pages.
+    """
+    per_run = pages.groupBy("run_id").agg(F.count_distinct("fetch_id").alias("landings"))
     kept_page = F.col("page") <= F.lit(max_pages)
-    pages = chosen.groupBy("run_id").agg(
+    per_page = chosen.select(
+        "run_id", "page", "has_more", "quota_remaining",
+        F.when(kept_page, F.transform("items", _item_presence)).alias("flags"),
+    )
+    stats = per_page.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("usable_pages"),
         F.count(F.when(kept_page, F.lit(1))).alias("kept_pages"),
         F.max_by(F.col("has_more"), F.when(kept_page, F.col("page"))).alias("last_has_more"),
         F.min(F.when(kept_page, F.col("quota_remaining"))).alias("min_quota_remaining"),
+        F.sum(F.size("flags")).alias("items"),
+        F.sum(F.size(F.filter("flags", lambda f: f["title"]))).alias("items_with_title"),
+        F.sum(F.size(F.filter("flags", lambda f: f["body"]))).alias("items_with_body"),
+        F.sum(F.size(F.filter("flags", lambda f: f["label"]))).alias("items_with_label"),
+        F.flatten(F.collect_list(F.transform("flags", lambda f: f["question_id"]))).alias("_qids"),
     )
-    item_stats = items.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count("title").alias("items_with_title"),
-        F.count("body").alias("items_with_body"),
-        F.count("is_answered").alias("items_with_label"),
-        F.count_distinct("question_id").alias("distinct_questions"),
-    )
-    counts = ("usable_pages", "kept_pages", "items", "items_with_title", "items_with_body",
-              "items_with_label", "distinct_questions")
-    joined = per_run.join(pages, "run_id", "left").join(item_stats, "run_id", "left")
-    return joined.select(
+    counts = ("usable_pages", "kept_pages", "items", "items_with_title", "items_with_body", "items_with_label")
+    distinct_q = F.size(F.array_distinct(F.filter("_qids", lambda q: q.isNotNull())))
+    return per_run.join(stats, "run_id", "left").select(
         "run_id",
         "landings",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce(distinct_q, F.lit(0)).cast("long").alias("distinct_questions"),
         "last_has_more",
         F.col("min_quota_remaining").cast("long").alias("min_quota_remaining"),
     )
+
+
+def _item_presence(item: Column) -> Column:
+    """An item's question id and whether its title, body and answered flag are present."""
+    return F.struct(
+        typed_long(field(item, "question_id")).alias("question_id"),
+        typed_string(field(item, "title")).isNotNull().alias("title"),
+        typed_string(field(item, "body")).isNotNull().alias("body"),
+        typed_boolean(field(item, "is_answered")).isNotNull().alias("label"),
+    )

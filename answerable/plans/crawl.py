@@ -53,10 +53,9 @@ def follow_page_chain(spark: SparkSession, tables_dir: str, max_pages: int = pag
 def ingest_completeness_report(spark: SparkSession, tables_dir: str,
                                max_pages: int = page_source.MAX_PAGES) -> DataFrame:
     """Per crawl run: landings, pages, items and populated fields."""
-    landings = _landings(spark, tables_dir)
-    chosen = page_source.chosen_landings(landings)
-    items = page_source.explode_items(chosen, max_pages)
-    return crawl.ingest_completeness_report(landings, chosen, items, max_pages)
+    pages = read_table(spark, tables_dir, "api_pages")
+    chosen = page_source.chosen_landings(page_source.parse_landings(pages))
+    return crawl.ingest_completeness_report(pages, chosen, max_pages)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -109,7 +109,7 @@ def test_completeness_report(spark):
     ])
     landings = pages.parse_landings(df)
     chosen = pages.chosen_landings(landings)
-    report = {r.run_id: r for r in crawl.ingest_completeness_report(landings, chosen, pages.explode_items(chosen)).collect()}
+    report = {r.run_id: r for r in crawl.ingest_completeness_report(df, chosen).collect()}
     r = report[7]
     assert (r.landings, r.usable_pages, r.kept_pages, r.items) == (5, 3, 2, 5)
     assert (r.items_with_title, r.items_with_body, r.items_with_label, r.distinct_questions) == (4, 5, 4, 4)
@@ -117,3 +117,29 @@ def test_completeness_report(spark):
     e = report[8]
     assert (e.landings, e.usable_pages, e.kept_pages, e.items, e.distinct_questions) == (1, 0, 0, 0, 0)
     assert e.last_has_more is None and e.min_quota_remaining is None
+
+
+def test_completeness_report_agrees_with_item_table(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from answerable.plans import crawl as crawl_plans
+
+    for scale in ("sf0.01", "odd"):
+        tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        items = crawl_plans.ingest_question_pages(spark, tables_dir)
+        want = {
+            r.run_id: (r.items, r.t, r.b, r.l, r.q)
+            for r in items.groupBy("run_id").agg(
+                F.count(F.lit(1)).alias("items"), F.count("title").alias("t"), F.count("body").alias("b"),
+                F.count("is_answered").alias("l"), F.count_distinct("question_id").alias("q"),
+            ).collect()
+        }
+        report = crawl_plans.ingest_completeness_report(spark, tables_dir).collect()
+        for r in report:
+            assert (r.items, r.items_with_title, r.items_with_body, r.items_with_label,
+                    r.distinct_questions) == want.get(r.run_id, (0, 0, 0, 0, 0))
+        raw = spark.read.parquet(os.path.join(tables_dir, "api_pages.parquet"))
+        landings = {r.run_id: r.n for r in raw.groupBy("run_id").agg(F.count_distinct("fetch_id").alias("n")).collect()}
+        assert {r.run_id: r.landings for r in report} == landings
