@@ -7,6 +7,7 @@ the data and column pruning reaches the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 API_PAGES = (
     "fetch_id BIGINT, run_id BIGINT, run_date DATE, site STRING, tag STRING, "
@@ -61,9 +62,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stop_word_list(spark: SparkSession, tables_dir: str, lang: str = "en") -> list[str]:
-    """The stop-word reference list, checked to be bounded before it is used in an expression."""
-    words = read_table(spark, tables_dir, "stop_words").where("lang = '%s'" % lang.replace("'", "''"))
+def stop_word_list(spark: SparkSession, tables_dir: str, lang: str | None = None) -> list[str]:
+    """The stop-word reference list (all languages unless ``lang`` is given), checked to be
+    bounded before it is used in an expression."""
+    words = read_table(spark, tables_dir, "stop_words")
+    if lang is not None:
+        words = words.where(F.col("lang") == F.lit(lang))
     rows = words.select("word").distinct().limit(MAX_STOP_WORDS + 1).collect()
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"stop-word list exceeds {MAX_STOP_WORDS} words")
