@@ -270,3 +270,33 @@ def _bare_tags_sql() -> str:
 
 
 STRIP_BARE_TAGS_SQL = _bare_tags_sql()
+
+_WS = r"[\t-\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+FILTER_BY_SITE_SQL = f"""
+SELECT DISTINCT snapshot_id, question_id, site
+FROM posts
+WHERE lower(regexp_replace(site, '^{_WS}+|{_WS}+$', '', 'g')) = 'stackoverflow'
+"""
+
+DAILY_TOP_ACTIVE_QUESTIONS_SQL = """
+WITH per_day AS (
+  SELECT CAST(snapshot_at AS DATE) AS day, question_id,
+         arg_max(last_activity_date, (snapshot_at, snapshot_id)) AS last_activity_date
+  FROM posts
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY last_activity_date DESC, question_id) AS INTEGER)
+           AS rank, question_id, last_activity_date
+  FROM per_day
+)
+SELECT * FROM ranked WHERE rank <= 300
+"""
+
+# Exact distinct questions per site; the report's estimate must lie within 2% of it.
+DISTINCT_QUESTIONS_BY_SITE_SQL = f"""
+SELECT lower(regexp_replace(site, '^{_WS}+|{_WS}+$', '', 'g')) AS site,
+       CAST(count(DISTINCT question_id) AS DOUBLE) AS questions
+FROM posts
+GROUP BY 1
+"""

@@ -26,6 +26,8 @@ CASES = [
     (posts.strip_attribute_tags, posts.STRIP_ATTRIBUTE_TAGS_SQL),
     (posts.strip_bare_tags, posts.STRIP_BARE_TAGS_SQL),
     (crawl.limit_pages, crawl.LIMIT_PAGES_SQL),
+    (posts.filter_by_site, posts.FILTER_BY_SITE_SQL),
+    (posts.daily_top_active_questions, posts.DAILY_TOP_ACTIVE_QUESTIONS_SQL),
     (reports.tag_answer_rate_by_month, reports.TAG_ANSWER_RATE_BY_MONTH_SQL),
 ]
 
@@ -59,3 +61,15 @@ def test_report_matches_reference_sql(spark, fn, sql, scale):
     got = _rows(tuple(r) for r in fn(spark, tables_dir).collect())
     want = _rows(_duckdb(tables_dir, sql))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_distinct_questions_estimate_within_two_percent(spark, scale):
+    import os
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = dict(_duckdb(tables_dir, posts.DISTINCT_QUESTIONS_BY_SITE_SQL))
+    got = {r.site: r.questions for r in posts.approx_distinct_questions(spark, tables_dir).collect()}
+    assert set(got) == set(exact)
+    for site, n in exact.items():
+        assert abs(got[site] - n) <= 0.02 * n
