@@ -3,7 +3,6 @@
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from answerable.operators import splitting
 
@@ -69,4 +68,3 @@ def test_shuffle_plan_reuses_one_exchange(spark):
     df = splitting.shuffle_positions(_ids_frame(spark, list(range(100))))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Window [row_number()" in plan or "row_number" in plan
-    assert F is not None

@@ -3,7 +3,6 @@
 import hashlib
 import math
 
-from pyspark.sql import functions as F
 
 from answerable.functions import hashing, text
 from answerable.operators import features
@@ -83,4 +82,3 @@ def test_hashing_tf_counts_collisions(spark):
     df = spark.createDataFrame([(1, ["aa", "aa", "bb"]), (2, [])], "question_id BIGINT, token_features ARRAY<STRING>")
     rows = {(r.question_id, r.bucket): r["count"] for r in features.hashing_tf(df, num_features=1).collect()}
     assert rows == {(1, 0): 3}
-    assert F is not None
