@@ -11,6 +11,7 @@ Tokens are computed once for all splits and persisted for the fit; the saved
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,10 +33,27 @@ from answerable.operators.stages import (
 
 REG_PARAM = 0.3
 EPOCHS = 150
+ROWS_PER_FIT_PARTITION = 100_000
 LEARNING_RATE = 0.005
 SEED = 42
 
 
+def cached_for_iterations(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION):
+    """Cache ``df`` and size it for iterative solvers.
+
+    Every optimiser pass is a Spark job over the cached rows, so the per-task
+    overhead is paid once per partition per pass.  The cached rows are read
+    through about ``rows_per_partition`` rows per partition (never more
+    partitions than the input had), so large inputs stay wide and small ones
+    do not pay hundreds of empty tasks per pass.  Returns (cached, sized).
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    current = cached.rdd.getNumPartitions()
+    target = max(1, min(current, math.ceil(rows / rows_per_partition)))
+    return cached, (cached.coalesce(target) if target < current else cached)
+
+
 @dataclass
 class FittedModel:
     model: PipelineModel
@@ -61,7 +79,7 @@ def fit_tfidf_logistic(examples: DataFrame, stop_words: list[str],
                        reg_param: float = REG_PARAM) -> FittedModel:
     """Fit on the train split, score every split; returns the full text-to-prediction model."""
     tokenizer = QuestionTokenizer(inputCol="question", stopWords=stop_words)
-    tokens = tokenizer.transform(examples).persist(StorageLevel.MEMORY_AND_DISK)
+    cached, tokens = cached_for_iterations(tokenizer.transform(examples))
     try:
         tail = Pipeline(stages=[
             Md5TermBuckets(inputCol="token_features", outputCol="bucket_terms", numFeatures=num_features),
@@ -73,7 +91,7 @@ def fit_tfidf_logistic(examples: DataFrame, stop_words: list[str],
         predictions = tail.transform(tokens)
         log = list(tail.stages[-1].summary.objectiveHistory)
     finally:
-        tokens.unpersist()
+        cached.unpersist()
     return FittedModel(model, predictions, log)
 
 
@@ -95,8 +113,9 @@ def fit_neural(examples: DataFrame, encoder, input_dim: int, hidden: tuple[int,
                epochs: int = EPOCHS, learning_rate: float = LEARNING_RATE,
                solver: str = "l-bfgs", seed: int = SEED) -> FittedModel:
     """Fit ``encoder`` then a perceptron on train rows; score every split."""
-    encoded = encoder.transform(examples.withColumn("outcome", F.col("outcome").cast("double")))
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    cached, encoded = cached_for_iterations(
+        encoder.transform(examples.withColumn("outcome", F.col("outcome").cast("double")))
+    )
     try:
         mlp = perceptron(input_dim, hidden, epochs, learning_rate, solver, seed).fit(
             encoded.where(F.col("split") == "train")
@@ -105,7 +124,7 @@ def fit_neural(examples: DataFrame, encoder, input_dim: int, hidden: tuple[int,
         predictions = mlp.transform(encoded)
         log = list(mlp.summary().objectiveHistory)
     finally:
-        encoded.unpersist()
+        cached.unpersist()
     return FittedModel(model, predictions, log)
 
 
