@@ -172,16 +172,16 @@ def daily_train_and_report_job(spark: SparkSession, tables_dir: str, out_root: s
     day's model (overwriting) and writes metrics keyed by run_date and model.
     """
     pages = read_table(spark, tables_dir, "api_pages")
-    landings = page_source.parse_landings(pages)
-    items = page_source.explode_items(page_source.chosen_landings(landings))
     if run_date is not None:
         days = [run_date]
     else:
-        days = sorted(str(r.run_date) for r in items.select("run_date").distinct().collect())
+        days = sorted(str(r.run_date) for r in pages.select("run_date").distinct().collect())
     words = stop_words(spark, tables_dir)
     wrote_metrics = False
     for day in days:
-        day_items = items.where(F.col("run_date") == F.lit(day).cast("date"))
+        # The day's filter reaches the scan, so a daily run reads and parses only its own pages.
+        day_pages = pages.where(F.col("run_date") == F.lit(day).cast("date"))
+        day_items = page_source.explode_items(page_source.chosen_landings(page_source.parse_landings(day_pages)))
         examples = splitting.split_exact(daily_examples(day_items), "question_id", 0.1, 0.1, seed)
         examples = examples.withColumn("run_date", F.lit(day).cast("date"))
         store.write_splits(examples.select("question_id", "question", "outcome", "split", "run_date"),
