@@ -26,12 +26,16 @@ def is_blank(c: Column | str) -> Column:
 
 
 def is_one_object(text: Column) -> Column:
-    """True when ``text`` (already trimmed) parses as a single JSON object.
+    """True when ``text`` (already trimmed) is exactly one JSON object.
 
-    Spark's parser stops after the first complete value, so a payload must
-    also end with the closing brace of that object; cut-off text fails both.
+    Spark's parser stops after the first complete value, so the text is
+    parsed wrapped in brackets as an array: two objects back to back or
+    trailing text make the array invalid, a comma-separated list gives more
+    than one element.  The text must also end with the object's closing brace.
     """
-    return F.json_object_keys(text).isNotNull() & text.endswith("}")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>")
+    one_object = (F.size(wrapped) == F.lit(1)) & F.schema_of_variant(wrapped[0]).startswith("OBJECT")
+    return F.coalesce(one_object & text.endswith("}"), F.lit(False))
 
 
 def variant_type(v: Column) -> Column:

@@ -86,6 +86,7 @@ def test_request_reasons(spark):
     payloads = [
         '{"data": "i dunno"}', '  {"data": "caf\\u00e9", "lang": "fr"}  ', None, "", "   ",
         '{"data": "cut', '{"data": null}', '{"data": 42}', '{"text": "x"}', '{"data": ["a"]}', '["data"]',
+        '{"data": "a"}{"data": "b"}', '{"data": "a"}] x',
     ]
     rows = [(i, "c", T0, T0, p) for i, p in enumerate(payloads)]
     df = spark.createDataFrame(rows + rows[:2], PREDICT_REQUESTS)
@@ -94,7 +95,7 @@ def test_request_reasons(spark):
     assert all(not parsed[i][1] and parsed[i][0] is None for i in range(2, len(payloads)))
     bad = {r.request_id: r.reason for r in requests.quarantine_bad_requests(df).collect()}
     assert bad == {2: "missing", 3: "missing", 4: "missing", 5: "malformed", 6: "no_data", 7: "not_text",
-                   8: "no_data", 9: "not_text", 10: "malformed"}
+                   8: "no_data", 9: "not_text", 10: "malformed", 11: "malformed", 12: "malformed"}
 
 
 def test_completeness_report(spark):
