@@ -19,12 +19,6 @@ def trimmed(c: Column | str) -> Column:
     return strip_whitespace(F.col(c) if isinstance(c, str) else c)
 
 
-def is_blank(c: Column | str) -> Column:
-    """Null, empty, or only white space."""
-    t = trimmed(c)
-    return t.isNull() | (t == F.lit(""))
-
-
 def is_one_object(text: Column) -> Column:
     """True when ``text`` (already trimmed) is exactly one JSON object.
 

@@ -133,7 +133,3 @@ def write_items(items: DataFrame, path: str) -> None:
         .partitionBy("run_date")
         .parquet(path)
     )
-
-
-def write_quarantine(bad: DataFrame, path: str) -> None:
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
