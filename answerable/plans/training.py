@@ -183,15 +183,14 @@ def daily_train_and_report_job(spark: SparkSession, tables_dir: str, out_root: s
         day_pages = pages.where(F.col("run_date") == F.lit(day).cast("date"))
         day_items = page_source.explode_items(page_source.chosen_landings(page_source.parse_landings(day_pages)))
         examples = splitting.split_exact(daily_examples(day_items), "question_id", 0.1, 0.1, seed)
+        # The split rows are already checkpointed, so this check reads them, not the pages.
+        if examples.where(F.col("split") == "train").limit(1).count() == 0:
+            continue
         examples = examples.withColumn("run_date", F.lit(day).cast("date"))
         store.write_splits(examples.select("question_id", "question", "outcome", "split", "run_date"),
                            f"{out_root}/examples", partition_by=("run_date",))
-        if not _exists(spark, f"{out_root}/examples/run_date={day}"):
-            continue
         written = spark.read.schema(store.EXAMPLE_SCHEMA + ", run_date DATE").parquet(f"{out_root}/examples")
         written = written.where(F.col("run_date") == F.lit(day).cast("date"))
-        if written.where(F.col("split") == "train").limit(1).count() == 0:
-            continue
         fitted = models.fit_tfidf_logistic(written, words)
         store.save_model(fitted.model, f"{out_root}/models/run_date={day}/lr")
         metrics = _metrics_frame(fitted, "lr").withColumn("run_date", F.lit(day).cast("date"))
@@ -202,12 +201,6 @@ def daily_train_and_report_job(spark: SparkSession, tables_dir: str, out_root: s
     return out_root
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def daily_train_and_report(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Per run_date, model and split: rows and accuracy of that day's fitted model."""
     root = daily_train_and_report_job(spark, tables_dir, workspace.new_location(spark, "daily"), run_date)
