@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import IDF
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,17 +73,33 @@ def logistic_regression(reg_param: float = REG_PARAM) -> LogisticRegression:
     )
 
 
+def term_counter(num_features: int, hashing: str = "md5") -> list:
+    """Stages from model tokens to ``rawFeatures`` term counts.
+
+    ``md5`` (default) uses the stable MD5 buckets shared with stored weights;
+    ``murmur3`` uses Spark's ``HashingTF``.
+    """
+    if hashing == "md5":
+        return [
+            Md5TermBuckets(inputCol="token_features", outputCol="bucket_terms", numFeatures=num_features),
+            bucket_counter(num_features),
+        ]
+    if hashing == "murmur3":
+        return [HashingTF(inputCol="token_features", outputCol="rawFeatures", numFeatures=num_features)]
+    raise ValueError(f"unknown hashing {hashing!r}")
+
+
 def fit_tfidf_logistic(examples: DataFrame, stop_words: list[str],
                        num_features: int = features.NUM_FEATURES,
                        min_doc_freq: int = features.MIN_DOC_FREQ,
-                       reg_param: float = REG_PARAM) -> FittedModel:
+                       reg_param: float = REG_PARAM, hashing: str = "md5") -> FittedModel:
     """Fit on the train split, score every split; returns the full text-to-prediction model."""
     tokenizer = QuestionTokenizer(inputCol="question", stopWords=stop_words)
+    counters = term_counter(num_features, hashing)
     cached, tokens = cached_for_iterations(tokenizer.transform(examples))
     try:
         tail = Pipeline(stages=[
-            Md5TermBuckets(inputCol="token_features", outputCol="bucket_terms", numFeatures=num_features),
-            bucket_counter(num_features),
+            *counters,
             IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=min_doc_freq),
             logistic_regression(reg_param),
         ]).fit(tokens.where(F.col("split") == "train"))

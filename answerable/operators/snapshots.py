@@ -110,13 +110,16 @@ def encode_label(is_answered: Column | str) -> Column:
     return F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def filter_by_tag(posts: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
-    """Snapshots whose tags hold ``tag``.
+def filter_by_tag(posts: DataFrame, tag: str = DEFAULT_TAG, site: str | None = None) -> DataFrame:
+    """Snapshots whose tags hold ``tag`` (and, when given, from ``site``).
 
     Rows sharing a snapshot_id are full copies, so every filter here runs
     before the deduplication: it reaches the scan and shrinks the shuffle.
     """
-    return distinct_snapshots(posts.where(has_tag("tags", tag)), "question_id")
+    cond = has_tag("tags", tag)
+    if site is not None:
+        cond = cond & site_is("site", site)
+    return distinct_snapshots(posts.where(cond), "question_id")
 
 
 def filter_by_site(posts: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:

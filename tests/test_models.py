@@ -73,3 +73,16 @@ def test_hashed_embedding_model_round_trip(spark, scratch):
     after = {r.question_id: (r.prediction, tuple(r.probability)) for r in again.collect()}
     assert before == after
     assert len(fitted.training_log) > 1
+
+
+def test_murmur3_counting_learns_and_round_trips(spark, scratch):
+    rows = [(i, "train" if i % 10 >= 2 else ("val" if i % 10 == 1 else "test"),
+             "gradient tensor layer" if i % 2 == 0 else "invoice payroll ledger", 1 - i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "question_id BIGINT, split STRING, question STRING, outcome BIGINT")
+    fitted = models.fit_tfidf_logistic(df, ["the"], hashing="murmur3")
+    acc = {r.split: r.accuracy for r in models.split_metrics(fitted.predictions, "m").collect()}
+    assert acc == {"train": 1.0, "val": 1.0, "test": 1.0}
+    store.save_model(fitted.model, scratch + "/m3")
+    again = store.load_model(scratch + "/m3").transform(df)
+    assert sorted((r.question_id, r.prediction) for r in again.collect()) == sorted(
+        (r.question_id, r.prediction) for r in fitted.predictions.collect())

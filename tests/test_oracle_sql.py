@@ -73,3 +73,12 @@ def test_distinct_questions_estimate_within_two_percent(spark, scale):
     assert set(got) == set(exact)
     for site, n in exact.items():
         assert abs(got[site] - n) <= 0.02 * n
+
+
+def test_tag_filter_with_site(spark, sf001):
+    from answerable.operators import snapshots
+
+    raw = spark.read.parquet(f"{sf001}/posts.parquet")
+    got = {r.snapshot_id for r in snapshots.filter_by_tag(raw, "machine-learning", site="stackoverflow").collect()}
+    want = {r[0] for r in _duckdb(sf001, posts.FILTER_BY_TAG_SQL)} & {r[0] for r in _duckdb(sf001, posts.FILTER_BY_SITE_SQL)}
+    assert got == want
