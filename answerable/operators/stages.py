@@ -104,3 +104,47 @@ class ArrayToVector(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
     def _transform(self, dataset: DataFrame) -> DataFrame:
         values = F.transform(F.col(self.getInputCol()), lambda x: x.cast("double"))
         return dataset.withColumn(self.getOutputCol(), array_to_vector(values))
+
+
+class BatchEncoder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A caller's sentence encoder run as Arrow-batched distributed inference.
+
+    ``encoder`` names a factory ``"package.module:function"`` that returns a
+    predict function mapping a NumPy array of texts to an ``(n, dim)`` float
+    array.  Each Python worker loads it once and applies it batch by batch
+    (``predict_batch_udf``); the saved pipeline stores only the name, so the
+    module must be importable on the executors (installed or shipped with
+    ``SparkContext.addPyFile``).
+    """
+
+    encoder = Param(Params._dummy(), "encoder", "factory of the predict function, 'module:function'",
+                    typeConverter=TypeConverters.toString)
+    batchSize = Param(Params._dummy(), "batchSize", "texts per inference batch", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, inputCol: str = "question", outputCol: str = "features", encoder: str | None = None,
+                 batchSize: int = 256):
+        super().__init__()
+        self._setDefault(inputCol="question", outputCol="features", batchSize=256)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import predict_batch_udf
+        from pyspark.sql.types import ArrayType, FloatType
+
+        target = self.getOrDefault(self.encoder)
+
+        def make_predict():
+            import importlib
+
+            module, name = target.split(":")
+            return getattr(importlib.import_module(module), name)()
+
+        encode = predict_batch_udf(make_predict, return_type=ArrayType(FloatType()),
+                                   batch_size=self.getOrDefault(self.batchSize))
+        text = F.coalesce(F.col(self.getInputCol()), F.lit(""))
+        return (
+            dataset.withColumn("_vec", encode(text))
+            .withColumn(self.getOutputCol(), array_to_vector("_vec"))
+            .drop("_vec")
+        )

@@ -86,3 +86,30 @@ def test_murmur3_counting_learns_and_round_trips(spark, scratch):
     again = store.load_model(scratch + "/m3").transform(df)
     assert sorted((r.question_id, r.prediction) for r in again.collect()) == sorted(
         (r.question_id, r.prediction) for r in fitted.predictions.collect())
+
+
+def test_caller_encoder_runs_batched_and_round_trips(spark, scratch):
+    import os
+
+    import numpy as np
+
+    from answerable.operators.stages import BatchEncoder
+
+    spark.sparkContext.addPyFile(os.path.join(os.path.dirname(__file__), "letter_count_encoder.py"))
+    import letter_count_encoder
+
+    rows = [(i, "train" if i % 5 else "test", "aaaa ok" if i % 2 == 0 else "uuuu ii", i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "question_id BIGINT, split STRING, question STRING, outcome BIGINT")
+    encoder = BatchEncoder(inputCol="question", outputCol="features", encoder="letter_count_encoder:make_encoder",
+                           batchSize=8)
+    got = {r.question_id: r.features.toArray() for r in encoder.transform(df).collect()}
+    predict = letter_count_encoder.make_encoder()
+    for qid, _, text, _ in rows:
+        assert np.allclose(got[qid], predict(np.array([text]))[0])
+    fitted = models.fit_neural(df, encoder, 5, hidden=(4,))
+    assert {r.split: r.accuracy for r in models.split_metrics(fitted.predictions, "x").collect()} == {
+        "train": 1.0, "test": 1.0}
+    store.save_model(fitted.model, scratch + "/enc")
+    again = store.load_model(scratch + "/enc").transform(df.withColumn("outcome", F.col("outcome").cast("double")))
+    assert sorted((r.question_id, r.prediction) for r in again.collect()) == sorted(
+        (r.question_id, r.prediction) for r in fitted.predictions.collect())
