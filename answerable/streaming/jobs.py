@@ -152,6 +152,24 @@ def score_request_stream(spark: SparkSession, source_dir: str, tables_dir: str,
     return spark.read.schema(REPLY_SCHEMA).parquet(replies_path)
 
 
+def score_request_stream_with_model(spark: SparkSession, source_dir: str, model_path: str, replies_path: str,
+                                    checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Score requests as they reach the log with a saved text-to-prediction pipeline.
+
+    The pipeline is loaded once when the stream starts; request ids already
+    answered are kept in state, and the file sink appends replies exactly once.
+    """
+    from answerable.plans.scoring import score_requests_with_model
+    from answerable.sources.store import load_model
+
+    model = load_model(model_path)
+    requests = _stream(spark, source_dir, "predict_requests", files_per_batch).dropDuplicates(["request_id"])
+    replies = score_requests_with_model(model, requests)
+    run_available(replies.writeStream.format("parquet").option("path", replies_path).outputMode("append"),
+                  checkpoint)
+    return spark.read.schema(REPLY_SCHEMA).parquet(replies_path)
+
+
 def request_volume_by_hour(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Hourly requests, invalid requests and distinct callers, counting late rows in their own hour."""
