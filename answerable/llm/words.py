@@ -125,10 +125,28 @@ def split_words(texts: pa.Array, keep: np.ndarray, lower: bool = True) -> Words:
     return Words(data, starts, ends, hash_runs(data, starts, ends), np.searchsorted(starts, offsets))
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`hash_between` has the hash of any run."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_tables(len(values) + 1)[0][: len(values)], out=sums[1:])
+    return sums
+
+
+def hash_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    down = _power_tables(len(sums))[1]
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of hashes, such as the words of a line or of a shingle."""
+    return hash_between(prefix_sums(values), starts, ends)
+
+
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    return _BYTE_CODES[data]
+
+
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte runs.  Sums over a prefix of the data give the sum over any run;
     the inverse power takes out where the run stands."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return hash_spans(_BYTE_CODES[data], starts, ends)
