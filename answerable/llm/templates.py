@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerable.llm.storage import kept
-from answerable.llm.words import blocks, byte_class, hash_spans, mix, split_words
+from answerable.llm.words import blocks, byte_class, hash_spans, mix, split_words, text_bytes
 
 LEADING_WORDS = 2
 # Lines with at least so many words have templates with a variable quarter.
@@ -30,7 +30,7 @@ LONG_LINE = 12
 # Shorter lines are never dropped: they recur by chance.
 SHORT_LINE = 3
 # So many different surroundings make a template recurrent, however many copies it has besides.
-MANY_SURROUNDINGS = 20
+MANY_SURROUNDINGS = 15
 
 _VISIBLE = byte_class("visible")
 _FIELD = np.uint64(0x5DEECE66D)
@@ -73,7 +73,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.stack([text.astype(np.uint64), whole])
             fresh = np.zeros(len(first), bool)
             fresh[np.unique(both, axis=1, return_index=True)[1]] = True
-            line = breaks[first] - np.append(0, np.cumsum(words.data == 10))[_text_starts(part["text"])][text]
+            line = breaks[first] - np.append(0, np.cumsum(words.data == 10))[text_bytes(part["text"])[1][:-1]][text]
             used = np.flatnonzero(count > SHORT_LINE)
             sizes = np.where(count[used] >= LONG_LINE, 5, 1)
             table = np.stack(keys, 1)[used]
@@ -93,24 +93,18 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _text_starts(texts: pa.Array) -> np.ndarray:
-    from answerable.llm.words import text_bytes
-
-    return text_bytes(texts)[1][:-1]
-
-
 def _surroundings(column: str):
-    """How many different values a column has: right up to 2, then a 64-bit estimate."""
-    bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")))
-    return F.greatest(bits, F.when(F.min(column) != F.max(column), 2).otherwise(1))
+    """About how many different values a column has: each sets two of 64 bits."""
+    bit = lambda value: f"shiftleft(1L, cast(pmod({value}, 64) as int))"
+    return F.ceil(F.bit_count(F.bit_or(F.expr(f"{bit(column)} | {bit(f'shiftright({column}, 6)')}"))) / 2)
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``row`` (all columns of a document), ``kept_text``, ``n_lines`` and ``n_dropped``.
 
     ``kept_text`` is the text without its dropped lines; the others keep their order and
-    their line ends.  Null and empty texts stay as they are.  Documents that are equal in id
-    and text are treated alike.  Where the keeper of a line has no id, it counts as the largest.
+    their line ends.  Null and empty texts stay as they are.  Rows with the keeper's id all keep
+    the line; no id counts as the largest.
     """
     uid = F.xxhash64("doc_id", "text")
     parsed = documents.select(F.col("doc_id").cast("long"), uid.alias("uid"), "text").mapInArrow(
@@ -118,10 +112,10 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
         "doc_id long, uid long, line int, fresh boolean, before long, after long, templates array<long>",
     )
     lines = kept(parsed, "lines")
-    keeper = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "uid")
+    owner = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     recurring = (
         lines.where("fresh")
-        .select("before", "after", keeper.alias("keeper"), F.explode("templates").alias("template"))
+        .select("before", "after", owner.alias("keeper"), F.explode("templates").alias("template"))
         .groupBy("template")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -130,12 +124,12 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
         )
         .where(F.col("places") >= 2)
         .where((2 * F.col("places") >= F.col("n")) | (F.col("places") >= MANY_SURROUNDINGS))
-        .select("template", F.col("keeper.uid").alias("keeper"))
+        .select("template", "keeper")
     )
     dropped = (
-        lines.select("uid", "line", F.explode("templates").alias("template"))
+        lines.select("uid", "line", owner.alias("owner"), F.explode("templates").alias("template"))
         .join(recurring, "template")
-        .where("uid != keeper")
+        .where("owner != keeper")
         .groupBy("uid")
         .agg(F.collect_set("line").alias("dropped"))
     )
