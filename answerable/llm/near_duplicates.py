@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerable.llm.graph import components
@@ -242,8 +242,10 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     Of rows that repeat a doc_id, one stays if the id does.  Rows without an id all stay."""
     going = join_near_duplicates(documents).where("doc_id != class_id").select("doc_id").distinct()
     left = documents.join(going, "doc_id", "left_anti").select(documents.columns)
-    named = left.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(left.where("doc_id is null"))
+    # The join has brought equal ids together, so that counting them moves nothing.
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    row = F.struct(*[left[c] for c in left.columns]).alias("row")
+    return left.select(row, nth.alias("nth")).where("nth = 1 or row.doc_id is null").select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
