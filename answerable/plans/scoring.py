@@ -77,7 +77,7 @@ def write_metrics_job(spark: SparkSession, tables_dir: str, metrics_path: str,
     keeps the others'.
     """
     models = read_table(spark, tables_dir, "models").select("model_id").distinct()
-    ids = model_ids or sorted(r.model_id for r in models.limit(10_000).collect())
+    ids = model_ids or sorted(r.model_id for r in models.toLocalIterator())
     examples = training_examples(spark, tables_dir)
     tokens = with_tokens(examples, spark, tables_dir).select("split", "outcome", "token_features")
     tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)

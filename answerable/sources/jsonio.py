@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from answerable.functions.cleaning import strip_whitespace
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -22,14 +23,15 @@ def trimmed(c: Column | str) -> Column:
 def is_one_object(text: Column) -> Column:
     """True when ``text`` (already trimmed) is exactly one JSON object.
 
-    Spark's parser stops after the first complete value, so the text is
-    parsed wrapped in brackets as an array: two objects back to back or
-    trailing text make the array invalid, a comma-separated list gives more
-    than one element.  The text must also end with the object's closing brace.
+    Spark's parser stops after the first complete value, so the text is parsed
+    twice, wrapped as an array and as a field: two objects back to back or
+    trailing text make one of them invalid, even text that closes a wrapper
+    itself.  Single quotes and NaN are not JSON.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", STRICT)
+    nested = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", STRICT)
     one_object = (F.size(wrapped) == F.lit(1)) & F.schema_of_variant(wrapped[0]).startswith("OBJECT")
-    return F.coalesce(one_object & text.endswith("}"), F.lit(False))
+    return F.coalesce(one_object & nested["v"].isNotNull() & text.endswith("}"), F.lit(False))
 
 
 def variant_type(v: Column) -> Column:

@@ -49,9 +49,6 @@ SCHEMAS = {
     "model_weights": MODEL_WEIGHTS,
 }
 
-# Upper bound on reference lists pulled into an expression (stop words).
-MAX_STOP_WORDS = 100_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -63,12 +60,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stop_word_list(spark: SparkSession, tables_dir: str, lang: str | None = None) -> list[str]:
-    """The stop-word reference list (all languages unless ``lang`` is given), checked to be
-    bounded before it is used in an expression."""
+    """The stop-word reference list (all languages unless ``lang`` is given)."""
     words = read_table(spark, tables_dir, "stop_words")
     if lang is not None:
         words = words.where(F.col("lang") == F.lit(lang))
-    rows = words.select("word").distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list exceeds {MAX_STOP_WORDS} words")
+    rows = words.select("word").distinct().collect()
     return [r.word for r in rows if r.word is not None]
