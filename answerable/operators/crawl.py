@@ -56,10 +56,11 @@ def ingest_completeness_report(pages: DataFrame, chosen: DataFrame, max_pages: i
         F.count(F.when(kept_page, F.lit(1))).alias("kept_pages"),
         F.max_by(F.col("has_more"), F.when(kept_page, F.col("page"))).alias("last_has_more"),
         F.min(F.when(kept_page, F.col("quota_remaining"))).alias("min_quota_remaining"),
-        F.sum(F.size("flags")).alias("items"),
-        F.sum(F.size(F.filter("flags", lambda f: f["title"]))).alias("items_with_title"),
-        F.sum(F.size(F.filter("flags", lambda f: f["body"]))).alias("items_with_body"),
-        F.sum(F.size(F.filter("flags", lambda f: f["label"]))).alias("items_with_label"),
+        F.sum(F.when(kept_page, F.size("flags"))).alias("items"),
+        *[
+            F.sum(F.when(kept_page, F.size(_flagged(name)))).alias(f"items_with_{name}")
+            for name in ("title", "body", "label")
+        ],
         F.flatten(F.collect_list(F.transform("flags", lambda f: f["question_id"]))).alias("_qids"),
     )
     counts = ("usable_pages", "kept_pages", "items", "items_with_title", "items_with_body", "items_with_label")
@@ -74,6 +75,10 @@ def ingest_completeness_report(pages: DataFrame, chosen: DataFrame, max_pages: i
     )
 
 
+def _flagged(name: str) -> Column:
+    return F.filter("flags", lambda f: f[name])
+
+
 def _item_presence(item: Column) -> Column:
     """An item's question id and whether its title, body and answered flag are present."""
     return F.struct(

@@ -48,7 +48,11 @@ def fit_idf(train: DataFrame, tokens_col: str = "token_features", num_features:
         F.explode(F.array_union(F.array(F.lit(-1)), F.array_distinct(token_buckets(tokens_col, num_features))))
         .alias("bucket")
     )
-    counts = marked.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+    return idf_of(marked.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq")), min_doc_freq)
+
+
+def idf_of(counts: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """IDF from document frequencies per bucket, where bucket -1 counts all documents."""
     whole = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n = F.max(F.when(F.col("bucket") == -1, F.col("doc_freq"))).over(whole)
     idf = F.when(

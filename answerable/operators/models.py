@@ -5,19 +5,18 @@
 * Neural classifier: a multilayer perceptron over sentence vectors, either the
   default hashed text encoder or vectors supplied by an upstream encoder.
 
-Tokens are computed once for all splits and persisted for the fit; the saved
-``PipelineModel`` still starts from raw question text.
+What a text becomes (term counts, a sentence vector) is computed once for all
+splits and stored; the solver, the predictions and the metrics read that table.
+The saved ``PipelineModel`` still starts from raw question text.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,30 +29,14 @@ from answerable.operators.stages import (
     QuestionTokenizer,
     bucket_counter,
 )
+from answerable.workspace import stored
 
 REG_PARAM = 0.3
 EPOCHS = 150
-ROWS_PER_FIT_PARTITION = 100_000
 LEARNING_RATE = 0.005
 SEED = 42
 
 
-def cached_for_iterations(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION):
-    """Cache ``df`` and size it for iterative solvers.
-
-    Every optimiser pass is a Spark job over the cached rows, so the per-task
-    overhead is paid once per partition per pass.  The cached rows are read
-    through about ``rows_per_partition`` rows per partition (never more
-    partitions than the input had), so large inputs stay wide and small ones
-    do not pay hundreds of empty tasks per pass.  Returns (cached, sized).
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    current = cached.rdd.getNumPartitions()
-    target = max(1, min(current, math.ceil(rows / rows_per_partition)))
-    return cached, (cached.coalesce(target) if target < current else cached)
-
-
 @dataclass
 class FittedModel:
     model: PipelineModel
@@ -64,12 +47,12 @@ class FittedModel:
 def logistic_regression(reg_param: float = REG_PARAM) -> LogisticRegression:
     """Binary logistic regression with L2 on standardised coefficients.
 
-    The tolerance is tighter than MLlib's default so the solution satisfies
-    the optimality conditions closely (every partial derivative near zero).
+    The tolerance is tighter than MLlib's default (1e-6), so that every partial
+    derivative is near zero at the solution.
     """
     return LogisticRegression(
         featuresCol="features", labelCol="outcome", regParam=reg_param, elasticNetParam=0.0,
-        standardization=True, fitIntercept=True, threshold=0.5, maxIter=1000, tol=1e-12,
+        standardization=True, fitIntercept=True, threshold=0.5, maxIter=1000, tol=1e-8,
     )
 
 
@@ -89,72 +72,83 @@ def term_counter(num_features: int, hashing: str = "md5") -> list:
     raise ValueError(f"unknown hashing {hashing!r}")
 
 
+@dataclass
+class CountedExamples:
+    """Term counts of labelled examples (column rawFeatures) and the stages that made them."""
+
+    stages: list
+    rows: DataFrame
+
+
+def count_terms(examples: DataFrame, stop_words: list[str], num_features: int = features.NUM_FEATURES,
+                hashing: str = "md5") -> CountedExamples:
+    """Tokenise, stem and count every example once, whatever is fitted on the counts later."""
+    stages = [QuestionTokenizer(inputCol="question", stopWords=stop_words), *term_counter(num_features, hashing)]
+    counted = PipelineModel(stages=stages).transform(examples)
+    keep = [c for c in examples.columns if c != "question"]
+    return CountedExamples(stages, stored(counted.select(*keep, "rawFeatures"), "term-counts"))
+
+
+def fit_on_counts(counted: CountedExamples, min_doc_freq: int = features.MIN_DOC_FREQ,
+                  reg_param: float = REG_PARAM) -> FittedModel:
+    """Fit IDF and logistic regression on the train rows, score every row."""
+    tail = Pipeline(stages=[
+        IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=min_doc_freq),
+        logistic_regression(reg_param),
+    ]).fit(counted.rows.where(F.col("split") == "train"))
+    model = PipelineModel(stages=[*counted.stages, *tail.stages])
+    return FittedModel(model, tail.transform(counted.rows), list(tail.stages[-1].summary.objectiveHistory))
+
+
 def fit_tfidf_logistic(examples: DataFrame, stop_words: list[str],
                        num_features: int = features.NUM_FEATURES,
                        min_doc_freq: int = features.MIN_DOC_FREQ,
                        reg_param: float = REG_PARAM, hashing: str = "md5") -> FittedModel:
     """Fit on the train split, score every split; returns the full text-to-prediction model."""
-    tokenizer = QuestionTokenizer(inputCol="question", stopWords=stop_words)
-    counters = term_counter(num_features, hashing)
-    cached, tokens = cached_for_iterations(tokenizer.transform(examples))
-    try:
-        tail = Pipeline(stages=[
-            *counters,
-            IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=min_doc_freq),
-            logistic_regression(reg_param),
-        ]).fit(tokens.where(F.col("split") == "train"))
-        model = PipelineModel(stages=[tokenizer, *tail.stages])
-        predictions = tail.transform(tokens)
-        log = list(tail.stages[-1].summary.objectiveHistory)
-    finally:
-        cached.unpersist()
-    return FittedModel(model, predictions, log)
+    return fit_on_counts(count_terms(examples, stop_words, num_features, hashing), min_doc_freq, reg_param)
 
 
 def perceptron(input_dim: int, hidden: tuple[int, ...], epochs: int = EPOCHS,
-               learning_rate: float = LEARNING_RATE, solver: str = "l-bfgs",
-               seed: int = SEED) -> MultilayerPerceptronClassifier:
-    """MLlib's multilayer perceptron: ``epochs`` full passes of the chosen solver.
+               learning_rate: float = LEARNING_RATE, seed: int = SEED) -> MultilayerPerceptronClassifier:
+    """MLlib's multilayer perceptron, trained by gradient descent for exactly ``epochs`` passes.
 
-    MLlib trains full-batch; ``learning_rate`` is the step of the ``gd`` solver
-    and is recorded but unused by L-BFGS.
+    The step of pass t is ``learning_rate / sqrt(t)``; a tolerance of zero keeps it from stopping early.
     """
     return MultilayerPerceptronClassifier(
-        featuresCol="features", labelCol="outcome", layers=[input_dim, *hidden, 2],
-        maxIter=epochs, stepSize=learning_rate, solver=solver, seed=seed,
+        featuresCol="scaled", labelCol="outcome", layers=[input_dim, *hidden, 2],
+        maxIter=epochs, stepSize=learning_rate, tol=0.0, solver="gd", seed=seed,
     )
 
 
 def fit_neural(examples: DataFrame, encoder, input_dim: int, hidden: tuple[int, ...] = (64,),
-               epochs: int = EPOCHS, learning_rate: float = LEARNING_RATE,
-               solver: str = "l-bfgs", seed: int = SEED) -> FittedModel:
-    """Fit ``encoder`` then a perceptron on train rows; score every split."""
-    cached, encoded = cached_for_iterations(
-        encoder.transform(examples.withColumn("outcome", F.col("outcome").cast("double")))
-    )
-    try:
-        mlp = perceptron(input_dim, hidden, epochs, learning_rate, solver, seed).fit(
-            encoded.where(F.col("split") == "train")
-        )
-        model = PipelineModel(stages=[encoder, mlp])
-        predictions = mlp.transform(encoded)
-        log = list(mlp.summary().objectiveHistory)
-    finally:
-        cached.unpersist()
-    return FittedModel(model, predictions, log)
+               epochs: int = EPOCHS, learning_rate: float = LEARNING_RATE, seed: int = SEED) -> FittedModel:
+    """Encode every example once, fit a perceptron on the train rows, score every split.
+
+    Vectors are standardised first: on the small numbers of a unit-length vector
+    plain gradient descent would hardly move in ``epochs`` passes.
+    """
+    labelled = examples.withColumn("outcome", F.col("outcome").cast("double"))
+    keep = [c for c in examples.columns if c != encoder.getInputCol()]
+    encoded = stored(encoder.transform(labelled).select(*keep, "features"), "sentence-vectors")
+    tail = Pipeline(stages=[
+        StandardScaler(inputCol="features", outputCol="scaled", withMean=True),
+        perceptron(input_dim, hidden, epochs, learning_rate, seed),
+    ]).fit(encoded.where(F.col("split") == "train"))
+    return FittedModel(PipelineModel(stages=[encoder, *tail.stages]), tail.transform(encoded),
+                       list(tail.stages[-1].summary().objectiveHistory))
 
 
 def fit_hashed_embedding_classifier(examples: DataFrame, dim: int = features.EMBEDDING_DIM,
                                     **kwargs) -> FittedModel:
     """The neural classifier on the default hashed text encoder."""
     encoder = HashedTextEncoder(inputCol="question", outputCol="features", dim=dim)
-    return fit_neural(examples, encoder, dim, hidden=kwargs.pop("hidden", (32,)), **kwargs)
+    return fit_neural(examples, encoder, dim, **kwargs)
 
 
 def fit_vector_classifier(examples: DataFrame, dim: int, **kwargs) -> FittedModel:
     """The neural classifier on stored encoder vectors (column ``vector``)."""
     encoder = ArrayToVector(inputCol="vector", outputCol="features")
-    return fit_neural(examples, encoder, dim, hidden=kwargs.pop("hidden", (16,)), **kwargs)
+    return fit_neural(examples, encoder, dim, **kwargs)
 
 
 def split_metrics(predictions: DataFrame, model_name: str) -> DataFrame:

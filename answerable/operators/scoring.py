@@ -2,10 +2,9 @@
 
 A stored model is one row of ``models`` (intercept, threshold, bucket count)
 plus one weight per bucket in ``model_weights``.  The weights of one model
-are folded into a single dense array of ``num_features`` doubles
-(``idf * coefficient``), joined to every example through a broadcast of that
-one row, and each example's margin is summed over its token buckets with an
-array ``aggregate``.  Scoring therefore never shuffles the examples.
+become one constant array of ``num_features`` doubles (``idf * coefficient``)
+in the plan, and each example's margin is summed over its token buckets with
+an array ``aggregate``.  Scoring therefore neither shuffles nor joins.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from answerable.functions.hashing import token_buckets
 
 DEFAULT_MODEL_ID = 41002
-MAX_NUM_FEATURES = 1 << 22  # a broadcast weight row stays below 32 MiB
+MAX_NUM_FEATURES = 1 << 22  # the weight array in a plan stays below 32 MiB
 
 
 @dataclass(frozen=True)
@@ -30,8 +29,9 @@ class StoredModel:
     num_features: int
 
 
-def stored_model(models: DataFrame, model_id: int = DEFAULT_MODEL_ID) -> StoredModel:
-    """Read one model's header row; the weights stay distributed."""
+def stored_model(models: DataFrame, model_id: int = DEFAULT_MODEL_ID,
+                 max_features: int = MAX_NUM_FEATURES) -> StoredModel:
+    """Read one model's header row; a model of more than ``max_features`` buckets is refused."""
     rows = (
         models.where(F.col("model_id") == F.lit(model_id))
         .select("model_id", "name", "intercept", "threshold", "num_features")
@@ -41,61 +41,47 @@ def stored_model(models: DataFrame, model_id: int = DEFAULT_MODEL_ID) -> StoredM
     if len(rows) != 1:
         raise ValueError(f"model {model_id} not found exactly once")
     r = rows[0]
-    if not 0 < r.num_features <= MAX_NUM_FEATURES:
+    if not 0 < r.num_features <= max_features:
         raise ValueError(f"model {model_id} has an unsupported bucket count {r.num_features}")
     return StoredModel(int(r.model_id), r.name, float(r.intercept), float(r.threshold), int(r.num_features))
 
 
-def weight_row(weights: DataFrame, model: StoredModel) -> DataFrame:
-    """One row: (_model, _w) with _w[b] = idf * coefficient of bucket b (0 when absent)."""
-    per_bucket = (
+def model_weights(weights: DataFrame, model: StoredModel) -> Column:
+    """The model's weights as a constant array: element b is idf * coefficient of bucket b (0 when absent).
+
+    They are read here, once, so a running stream keeps the weights that belong
+    to the intercept and threshold it started with.
+    """
+    rows = (
         weights.where(F.col("model_id") == F.lit(model.model_id))
         .where((F.col("bucket") >= 0) & (F.col("bucket") < model.num_features))
-        .groupBy("model_id", "bucket")
+        .groupBy("bucket")
         .agg(F.first(F.col("idf") * F.col("coefficient")).alias("w"))
+        .where(F.col("w").isNotNull())
+        .collect()
     )
-    folded = per_bucket.groupBy("model_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket", "w"))).alias("_m")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(model.num_features - 1)),
-        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)),
-    )
-    return folded.select(F.col("model_id").alias("_model"), dense.alias("_w"))
-
-
-def with_weights(df: DataFrame, weights: DataFrame, model: StoredModel) -> DataFrame:
-    """Attach the model's dense weight array to every row (broadcast of one bounded row)."""
-    row = weight_row(weights, model)
-    return (
-        df.withColumn("_model", F.lit(model.model_id))
-        .join(F.broadcast(row), "_model", "left")
-        .drop("_model")
-    )
+    dense = [0.0] * model.num_features
+    for r in rows:
+        dense[r.bucket] = r.w
+    # One string constant, folded into one array constant when the plan is optimised.
+    return F.split(F.lit(",".join(map(repr, dense))), ",").cast("array<double>")
 
 
-def margin_of(tokens: Column | str, model: StoredModel) -> Column:
+def margin_of(tokens: Column | str, weights: Column, model: StoredModel) -> Column:
     """intercept + sum over tokens of the weight of each token's bucket."""
     buckets = token_buckets(tokens, model.num_features)
-    w = F.col("_w")
-    summed = F.aggregate(
-        buckets, F.lit(0.0), lambda acc, b: acc + F.coalesce(w[b], F.lit(0.0))
-    )
+    summed = F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.get(weights, b))
     return F.lit(model.intercept) + F.coalesce(summed, F.lit(0.0))
 
 
 def score_tokens(df: DataFrame, weights: DataFrame, model: StoredModel,
                  tokens_col: str = "token_features") -> DataFrame:
     """Add margin, probability and prediction (1.0 above the threshold, else 0.0)."""
-    scored = with_weights(df, weights, model).withColumn("margin", margin_of(tokens_col, model))
+    scored = df.withColumn("margin", margin_of(tokens_col, model_weights(weights, model), model))
     probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
-    return (
-        scored.withColumn("probability", probability)
-        .withColumn(
-            "prediction",
-            F.when(F.col("probability") > F.lit(model.threshold), F.lit(1.0)).otherwise(F.lit(0.0)),
-        )
-        .drop("_w")
+    return scored.withColumn("probability", probability).withColumn(
+        "prediction",
+        F.when(F.col("probability") > F.lit(model.threshold), F.lit(1.0)).otherwise(F.lit(0.0)),
     )
 
 

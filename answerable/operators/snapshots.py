@@ -42,20 +42,33 @@ def drop_repeated_snapshots(posts: DataFrame) -> DataFrame:
     )
 
 
-def merge_question_snapshots(posts: DataFrame) -> DataFrame:
-    """Current row per question: greatest snapshot_at, then greatest snapshot_id.
+def newest_snapshots(posts: DataFrame, *keys: str) -> DataFrame:
+    """Each question's newest snapshot: greatest snapshot_at, then greatest snapshot_id.
 
     The winner is a ``max`` over a struct ordered by (snapshot_at, snapshot_id),
     which aggregates partially on the map side, so replayed, late or skewed
-    rows never reach one task together.  The distinct-snapshot count runs on a
-    narrow projection and is joined back on the same key.
+    rows never reach one task together.  With further ``keys``, one row per
+    question and key.
     """
     ordered = F.struct(
         F.col("snapshot_at").alias("k_at"),
         F.col("snapshot_id").alias("k_id"),
         *[F.col(c) for c in CURRENT_FIELDS if c not in ("snapshot_at", "snapshot_id")],
     )
-    latest = posts.groupBy("question_id").agg(F.max(ordered).alias("cur"))
+    latest = posts.groupBy("question_id", *keys).agg(F.max(ordered).alias("cur"))
+    return latest.select("question_id", *keys, *[_current_field(c).alias(c) for c in CURRENT_FIELDS])
+
+
+def _current_field(name: str) -> Column:
+    return F.col("cur." + {"snapshot_at": "k_at", "snapshot_id": "k_id"}.get(name, name))
+
+
+def merge_question_snapshots(posts: DataFrame) -> DataFrame:
+    """Current row per question, with when it was first seen and how many snapshots it has.
+
+    The distinct-snapshot count runs on a narrow projection and is joined to the
+    newest snapshots on the same key.
+    """
     counts = (
         posts.select("question_id", "snapshot_id", "snapshot_at")
         .groupBy("question_id")
@@ -64,13 +77,7 @@ def merge_question_snapshots(posts: DataFrame) -> DataFrame:
             F.count_distinct("snapshot_id").alias("snapshots"),
         )
     )
-    cur = latest.select(
-        "question_id",
-        F.col("cur.k_id").alias("snapshot_id"),
-        *[F.col("cur." + c).alias(c) for c in CURRENT_FIELDS if c not in ("snapshot_at", "snapshot_id")],
-        F.col("cur.k_at").alias("snapshot_at"),
-    )
-    return cur.join(counts, "question_id").select(
+    return newest_snapshots(posts).join(counts, "question_id").select(
         "question_id", *CURRENT_FIELDS, "first_seen_at", "snapshots"
     )
 
@@ -150,15 +157,15 @@ def drop_marked(posts: DataFrame, marker: str = ERROR_MARKER) -> DataFrame:
     )
 
 
-def build_examples(current: DataFrame, marker: str = ERROR_MARKER) -> DataFrame:
-    """Labelled examples from current snapshots: (question_id, question, outcome).
+def build_examples(current: DataFrame, marker: str = ERROR_MARKER, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled examples from current snapshots: (question_id, question, outcome) and the ``carry`` columns.
 
     Rows need a body and an answered flag; bodies whose cleaned text holds the
     marker are dropped; the question is the uncleaned title followed directly
     by the cleaned body.
     """
     rows = current.where(F.col("is_answered").isNotNull() & F.col("body").isNotNull()).select(
-        "question_id", "title", "body", "is_answered"
+        "question_id", "title", "body", "is_answered", *carry
     )
     return (
         _cleaned_once(rows)
@@ -167,6 +174,7 @@ def build_examples(current: DataFrame, marker: str = ERROR_MARKER) -> DataFrame:
             "question_id",
             F.concat(F.coalesce(F.col("title"), F.lit("")), F.col("cleaned")).alias("question"),
             encode_label("is_answered").alias("outcome"),
+            *carry,
         )
     )
 

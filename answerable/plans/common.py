@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerable.operators import features
-from answerable.operators.snapshots import build_examples, merge_question_snapshots, select_training_questions
+from answerable.operators.snapshots import build_examples, newest_snapshots, select_training_questions
 from answerable.operators.splitting import split_exact
 from answerable.sources.tables import read_table, stop_word_list
 
@@ -16,8 +16,8 @@ def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per question (newest API state)."""
-    return merge_question_snapshots(posts(spark, tables_dir))
+    """The newest snapshot of every question."""
+    return newest_snapshots(posts(spark, tables_dir))
 
 
 def examples(spark: SparkSession, tables_dir: str) -> DataFrame:

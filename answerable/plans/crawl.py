@@ -27,11 +27,7 @@ def ingest_question_pages_job(spark: SparkSession, tables_dir: str, items_path:
     landings = _landings(spark, tables_dir)
     items = page_source.explode_items(page_source.chosen_landings(landings), max_pages)
     page_source.write_items(items.select(*page_source.ITEM_COLUMNS), items_path)
-    bad = page_source.quarantine_bad_pages(landings).join(
-        read_table(spark, tables_dir, "api_pages").select("fetch_id", "run_date").dropDuplicates(["fetch_id"]),
-        "fetch_id",
-    )
-    page_source.write_items(bad, quarantine_path)
+    page_source.write_items(page_source.quarantine_bad_pages(landings, "run_date"), quarantine_path)
     return items_path, quarantine_path
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from answerable.functions import text
 from answerable.operators import features
 from answerable.plans.common import examples, stop_words, train_rows, training_examples, with_tokens
+from answerable.workspace import stored
 
 
 def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +63,13 @@ def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF values of every example with the train-fitted IDF."""
-    tokens = _training_tokens(spark, tables_dir)
-    idf = features.fit_idf(train_rows(tokens))
-    counts = features.hashing_tf(tokens, keys=("question_id", "split"))
+    labelled = training_examples(spark, tables_dir)
+    tokens = with_tokens(labelled, spark, tables_dir)
+    # Stored, since the IDF and the vectors both read the counts.
+    counts = stored(features.hashing_tf(tokens, keys=("question_id", "split")), "bucket-counts")
+    doc_freq = train_rows(counts).groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+    documents = train_rows(labelled).agg(F.lit(-1).alias("bucket"), F.count(F.lit(1)).alias("doc_freq"))
+    idf = features.idf_of(doc_freq.unionByName(documents))
     return features.tfidf_vectors(counts, idf).select("question_id", "bucket", "split", "value")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from answerable.functions import cleaning
 from answerable.functions.cleaning import strip_whitespace
+from answerable.functions.times import utc_date
 from answerable.operators import snapshots
 from answerable.plans.common import current_questions, posts
 
@@ -110,7 +111,7 @@ def drop_repeated_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_question_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-questions table."""
-    return current_questions(spark, tables_dir)
+    return snapshots.merge_question_snapshots(posts(spark, tables_dir))
 
 
 def assemble_document(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def daily_top_active_questions(spark: SparkSession, tables_dir: str, k: int = 30
     which keeps only k candidates per day on the map side before shuffling.
     """
     p = posts(spark, tables_dir).select("question_id", "snapshot_id", "snapshot_at", "last_activity_date")
-    per_day = p.groupBy(F.to_date("snapshot_at").alias("day"), "question_id").agg(
+    per_day = p.groupBy(utc_date("snapshot_at").alias("day"), "question_id").agg(
         F.max(F.struct("snapshot_at", "snapshot_id", "last_activity_date")).alias("s")
     )
     w = Window.partitionBy("day").orderBy(F.col("s.last_activity_date").desc(), F.col("question_id").asc())

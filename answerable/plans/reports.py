@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerable.functions.times import utc_date
 from answerable.plans.common import current_questions
 from answerable.plans.scoring import DEFAULT_MODEL_ID, score_request_batch
 from answerable.sources import requests as request_source
@@ -32,7 +33,7 @@ def tag_answer_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = current_questions(spark, tables_dir).select("tags", "is_answered", "creation_date")
     tagged = cur.select(
         F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("tag"),
-        F.date_trunc("month", "creation_date").cast("date").alias("month"),
+        F.trunc(utc_date("creation_date"), "month").alias("month"),
         "is_answered",
     )
     return tagged.groupBy("tag", "month").agg(
@@ -45,7 +46,7 @@ def tag_answer_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_drift_by_week(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Per ISO week of received_at: scored requests, positive rate and mean probability."""
     scored = score_request_batch(spark, tables_dir, model_id)
-    return scored.groupBy(F.date_trunc("week", "received_at").cast("date").alias("week")).agg(
+    return scored.groupBy(F.trunc(utc_date("received_at"), "week").alias("week")).agg(
         F.count(F.lit(1)).alias("scored"),
         F.avg(F.col("prediction")).alias("positive_rate"),
         F.avg("probability").alias("mean_probability"),

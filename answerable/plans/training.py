@@ -11,8 +11,10 @@ from answerable.operators import models, splitting
 from answerable.operators.snapshots import encode_label, lacks_marker
 from answerable.plans.common import stop_words, training_examples
 from answerable.plans.examples import prepare_training_splits_job
+from answerable.plans.scoring import score_requests_with_model
 from answerable.sources import pages as page_source
 from answerable.sources import store
+from answerable.sources.requests import distinct_requests
 from answerable.sources.tables import read_table
 
 VECTOR_DIM = 32
@@ -48,6 +50,21 @@ def train_tfidf_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.select("model", "split", "n", "accuracy")
 
 
+def score_with_fitted_model_job(spark: SparkSession, tables_dir: str, model_path: str, replies_path: str) -> str:
+    """Fit and save the TF-IDF model, load it once and write its replies to the logged requests."""
+    fitted = models.fit_tfidf_logistic(training_examples(spark, tables_dir), stop_words(spark, tables_dir))
+    store.save_model(fitted.model, model_path)
+    requests = distinct_requests(read_table(spark, tables_dir, "predict_requests"))
+    store.write_table(score_requests_with_model(store.load_model(model_path), requests), replies_path)
+    return replies_path
+
+
+def score_with_fitted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies to every valid logged request from a freshly fitted, saved and loaded model."""
+    return spark.read.parquet(score_with_fitted_model_job(
+        spark, tables_dir, workspace.new_location(spark, "model-lr"), workspace.new_location(spark, "replies")))
+
+
 def save_and_reload_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Scores of the fitted model and of the same model saved, saved again over itself,
     and loaded back in a new session, side by side."""
@@ -57,7 +74,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str, model_path: str
     store.save_model(fitted.model, path)
     store.save_model(fitted.model, path)
     other = spark.newSession()
-    reloaded = store.load_model(path)
+    reloaded = store.load_model(path, other)
     again = reloaded.transform(other.read.parquet(_write_examples(examples, spark)))
     before = fitted.predictions.select(
         "question_id", "split",
@@ -107,7 +124,7 @@ def train_sentence_classifier_job(spark: SparkSession, tables_dir: str, model_pa
     """Fit on stored encoder vectors; save the model, its training log and metrics keyed by model."""
     fitted = models.fit_vector_classifier(_vector_examples(spark, tables_dir), VECTOR_DIM)
     store.save_model(fitted.model, model_path)
-    store.write_table(models.training_log(spark, fitted.training_log, "dl"), log_path)
+    store.write_metrics(models.training_log(spark, fitted.training_log, "dl"), log_path)
     store.write_metrics(_metrics_frame(fitted, "dl"), metrics_path)
     return store.read_metrics(spark, metrics_path).where(F.col("model") == "dl")
 
@@ -140,17 +157,17 @@ def train_on_hashed_embeddings(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def daily_examples(items: DataFrame, tag: str = "machine-learning", site: str = "stackoverflow") -> DataFrame:
-    """Labelled examples of one day's crawl items (question_id, question, outcome).
+    """Labelled examples of each day's crawl items (run_date, question_id, question, outcome).
 
-    A question seen more than once keeps its latest landing, then lower page,
-    then lower position, chosen with a partial ``max_by`` per question.
+    A question seen more than once in a day keeps its latest landing, then lower
+    page, then lower position, chosen with a partial ``max_by`` per question.
     """
     rows = items.where((F.col("tag") == F.lit(tag)) & (F.col("site") == F.lit(site)))
     rows = rows.where(F.col("question_id").isNotNull())
     order = F.struct("fetched_at", (-F.col("page")).alias("p"), (-F.col("position")).alias("q"))
-    latest = rows.groupBy("question_id").agg(
+    latest = rows.groupBy("run_date", "question_id").agg(
         F.max_by(F.struct("title", "body", "is_answered", "creation_date", "to_date"), order).alias("w")
-    ).select("question_id", "w.*")
+    ).select("run_date", "question_id", "w.*")
     kept = latest.where(
         F.col("is_answered").isNotNull()
         & F.col("body").isNotNull()
@@ -158,6 +175,7 @@ def daily_examples(items: DataFrame, tag: str = "machine-learning", site: str =
     )
     cleaned = kept.select("*", F.inline(F.array(F.struct(clean_html("body").alias("cleaned")))))
     return cleaned.where(lacks_marker("cleaned")).select(
+        "run_date",
         "question_id",
         F.concat(F.coalesce(F.col("title"), F.lit("")), F.col("cleaned")).alias("question"),
         encode_label("is_answered").alias("outcome"),
@@ -165,11 +183,11 @@ def daily_examples(items: DataFrame, tag: str = "machine-learning", site: str =
 
 
 def daily_train_and_report_job(spark: SparkSession, tables_dir: str, out_root: str, run_date: str | None = None,
-                               seed: int = splitting.DEFAULT_SEED) -> str | None:
-    """The daily run for one day (or every day present, each alone); None when no day had train rows.
+                               seed: int = splitting.DEFAULT_SEED) -> list[str]:
+    """The daily run for one day, or for every day present, each alone; returns the days.
 
-    Writes the day's splits (replacing that day's earlier run), saves the
-    day's model (overwriting) and writes metrics keyed by run_date and model.
+    Each day has its own folder of splits and of metrics, which a rerun replaces
+    even when the day no longer has examples, and its own saved model.
     """
     pages = read_table(spark, tables_dir, "api_pages")
     if run_date is not None:
@@ -177,36 +195,30 @@ def daily_train_and_report_job(spark: SparkSession, tables_dir: str, out_root: s
     else:
         days = sorted(str(r.run_date) for r in pages.select("run_date").distinct().collect())
     words = stop_words(spark, tables_dir)
-    wrote_metrics = False
     for day in days:
         # The day's filter reaches the scan, so a daily run reads and parses only its own pages.
         day_pages = pages.where(F.col("run_date") == F.lit(day).cast("date"))
         day_items = page_source.explode_items(page_source.chosen_landings(page_source.parse_landings(day_pages)))
-        examples = splitting.split_exact(daily_examples(day_items), "question_id", 0.1, 0.1, seed)
-        # The split rows are already checkpointed, so this check reads them, not the pages.
-        if examples.where(F.col("split") == "train").limit(1).count() == 0:
-            continue
-        examples = examples.withColumn("run_date", F.lit(day).cast("date"))
-        store.write_splits(examples.select("question_id", "question", "outcome", "split", "run_date"),
-                           f"{out_root}/examples", partition_by=("run_date",))
-        written = spark.read.schema(store.EXAMPLE_SCHEMA + ", run_date DATE").parquet(f"{out_root}/examples")
-        written = written.where(F.col("run_date") == F.lit(day).cast("date"))
-        fitted = models.fit_tfidf_logistic(written, words)
-        store.save_model(fitted.model, f"{out_root}/models/run_date={day}/lr")
-        metrics = _metrics_frame(fitted, "lr").withColumn("run_date", F.lit(day).cast("date"))
-        store.write_metrics(metrics, f"{out_root}/metrics", partition_by=("run_date", "model"))
-        wrote_metrics = True
-    if not wrote_metrics:
-        return None
-    return out_root
-
-
-def daily_train_and_report(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+        examples = splitting.split_exact(daily_examples(day_items).drop("run_date"), "question_id", 0.1, 0.1, seed)
+        examples_path = f"{out_root}/examples/run_date={day}"
+        examples.write.mode("overwrite").parquet(examples_path)
+        written = store.read_splits(spark, examples_path)
+        metrics = spark.createDataFrame([], store.METRICS_SCHEMA)
+        if not written.where(F.col("split") == "train").isEmpty():
+            fitted = models.fit_tfidf_logistic(written, words)
+            store.save_model(fitted.model, f"{out_root}/models/run_date={day}/lr")
+            metrics = _metrics_frame(fitted, "lr")
+        metrics.write.mode("overwrite").parquet(f"{out_root}/metrics/run_date={day}")
+    return days
+
+
+def daily_train_and_report(spark: SparkSession, tables_dir: str, run_date: str | None = None,
+                           out_root: str | None = None) -> DataFrame:
     """Per run_date, model and split: rows and accuracy of that day's fitted model."""
-    root = daily_train_and_report_job(spark, tables_dir, workspace.new_location(spark, "daily"), run_date)
-    schema = "split STRING, n BIGINT, accuracy DOUBLE, run_date DATE, model STRING"
-    if root is None:
-        metrics = spark.createDataFrame([], schema)
-    else:
+    root = out_root or workspace.new_location(spark, "daily")
+    schema = f"{store.METRICS_SCHEMA}, run_date DATE"
+    if daily_train_and_report_job(spark, tables_dir, root, run_date):
         metrics = spark.read.schema(schema).parquet(f"{root}/metrics")
+    else:
+        metrics = spark.createDataFrame([], schema)
     return metrics.select("run_date", "model", "split", "n", "accuracy")

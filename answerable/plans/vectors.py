@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerable.sources import store
 from answerable.sources.tables import read_table
 
 VECTOR_DIM = 32
@@ -33,5 +34,5 @@ def validate_post_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_post_vectors_job(spark: SparkSession, tables_dir: str, quarantine_path: str) -> str:
     """Write unusable vectors to a quarantine table."""
-    validate_post_vectors(spark, tables_dir).write.mode("errorifexists").parquet(quarantine_path)
+    store.write_table(validate_post_vectors(spark, tables_dir), quarantine_path)
     return quarantine_path

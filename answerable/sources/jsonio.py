@@ -7,7 +7,9 @@ as a title, a string never as an id).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerable.functions.cleaning import strip_whitespace
@@ -34,6 +36,16 @@ def is_one_object(text: Column) -> Column:
     return F.coalesce(one_object & nested["v"].isNotNull() & text.endswith("}"), F.lit(False))
 
 
+def computed_once(df: DataFrame, keep: Iterable[str], *values: Column) -> DataFrame:
+    """The ``keep`` columns and the named ``values``, each value computed once per row.
+
+    A filter on a projected column is normally pushed below the projection
+    with the column's expression, which then runs twice.  A value that
+    ``inline`` generates is an attribute of the plan, so the filter reads it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*values))))
+
+
 def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerable.sources.jsonio import (
+    computed_once,
     field,
     is_one_object,
     trimmed,
@@ -38,14 +39,13 @@ ITEM_COLUMNS = (
 def parse_landings(pages: DataFrame) -> DataFrame:
     """One row per landing with the parsed response and the first reason it is unusable.
 
-    Landings are deduplicated by fetch_id (a page landed twice repeats the row).
-    The trimmed text, its parse and its validity are separate columns, so each
-    large payload is trimmed and parsed once.
+    A page landed twice repeats its row here; what follows keeps one of the copies
+    without ever shuffling a payload for it.  ``computed_once`` keeps later filters
+    from repeating the parse.
     """
-    base = pages.select(*LANDING_COLUMNS, "payload").dropDuplicates(["fetch_id"])
-    text = base.select(*LANDING_COLUMNS, trimmed("payload").alias("_text")).drop("payload")
-    parsed = text.select(
-        *LANDING_COLUMNS,
+    text = pages.select(*LANDING_COLUMNS, trimmed("payload").alias("_text"))
+    parsed = computed_once(
+        text, LANDING_COLUMNS,
         (F.col("_text").isNull() | (F.col("_text") == F.lit(""))).alias("_blank"),
         is_one_object(F.col("_text")).alias("_object"),
         F.from_json("_text", RESPONSE_SCHEMA).alias("_parsed"),
@@ -67,11 +67,10 @@ def parse_landings(pages: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_pages(landings: DataFrame) -> DataFrame:
-    """Unusable landings: fetch_id, run_id, page, http_status, reason."""
-    return landings.where(F.col("reason").isNotNull()).select(
-        "fetch_id", "run_id", "page", "http_status", "reason"
-    )
+def quarantine_bad_pages(landings: DataFrame, *extra: str) -> DataFrame:
+    """Unusable landings, each once: fetch_id, run_id, page, http_status, reason, and ``extra`` columns."""
+    bad = landings.where(F.col("reason").isNotNull())
+    return bad.select("fetch_id", "run_id", "page", "http_status", "reason", *extra).dropDuplicates(["fetch_id"])
 
 
 def chosen_landings(landings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerable.sources.jsonio import is_one_object, trimmed, variant_type
+from answerable.sources.jsonio import computed_once, is_one_object, trimmed, variant_type
 
 REQUEST_COLUMNS = ("request_id", "client_id", "received_at")
 
@@ -19,13 +19,12 @@ REQUEST_COLUMNS = ("request_id", "client_id", "received_at")
 def with_request_parts(requests: DataFrame) -> DataFrame:
     """Add question, valid and reason (first failing check) to each request row.
 
-    The trimmed text, its parse and the type of ``data`` are separate columns,
-    so each payload is trimmed and parsed once.
+    ``computed_once`` keeps later filters from repeating the parse.
     """
     cols = requests.columns
     text = requests.select(*cols, trimmed("payload").alias("_text"))
-    parsed = text.select(
-        *cols,
+    parsed = computed_once(
+        text, cols,
         (F.col("_text").isNull() | (F.col("_text") == F.lit(""))).alias("_blank"),
         is_one_object(F.col("_text")).alias("_object"),
         F.from_json("_text", "data variant")["data"].alias("_data"),

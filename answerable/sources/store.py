@@ -45,10 +45,12 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Load a saved model, in ``spark`` when a session other than the active one is to use it."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark is not None else reader).load(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a whole table (quarantines, replies, logs) to a new location."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write a whole table (quarantines, replies), replacing what an earlier run wrote there."""
+    df.write.mode("overwrite").parquet(path)

@@ -41,6 +41,7 @@ MODEL_WEIGHTS = "model_id BIGINT, bucket INT, idf DOUBLE, coefficient DOUBLE"
 
 SCHEMAS = {
     "api_pages": API_PAGES,
+    "daily_pages": API_PAGES,
     "posts": POSTS,
     "post_vectors": POST_VECTORS,
     "predict_requests": PREDICT_REQUESTS,

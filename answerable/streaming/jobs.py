@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerable.functions.times import utc_date
 from answerable.operators.snapshots import CURRENT_FIELDS
 from answerable.plans.scoring import score_requests
 from answerable.sources import pages as page_source
@@ -172,21 +173,21 @@ def score_request_stream_with_model(spark: SparkSession, source_dir: str, model_
 
 def request_volume_by_hour(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Hourly requests, invalid requests and distinct callers, counting late rows in their own hour."""
+    """Hourly requests, invalid requests and distinct callers, counting late rows in their own hour.
+
+    State and table hold one row per hour and caller; callers are counted when the table is read.
+    """
     requests = _stream(spark, source_dir, "predict_requests", files_per_batch).dropDuplicates(["request_id"])
     parsed = with_request_parts(requests)
-    hourly = parsed.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
+    per_client = parsed.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "client_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(~F.col("valid"), F.lit(1))).alias("invalid"),
-        F.collect_set("client_id").alias("client_set"),
     )
-
-    def counts(batch: DataFrame) -> DataFrame:
-        return batch.select("window_start", "requests", "invalid", F.size("client_set").cast("long").alias("clients"))
-
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(batch_writer(table_path, counts)), checkpoint)
-    log = read_changelog(spark, table_path, "window_start TIMESTAMP, requests BIGINT, invalid BIGINT, clients BIGINT")
-    return latest_rows(log, ["window_start"])
+    run_available(per_client.writeStream.outputMode("update").foreachBatch(batch_writer(table_path)), checkpoint)
+    log = read_changelog(spark, table_path, "window_start TIMESTAMP, client_id STRING, requests BIGINT, invalid BIGINT")
+    return latest_rows(log, ["window_start", "client_id"]).groupBy("window_start").agg(
+        F.sum("requests").alias("requests"), F.sum("invalid").alias("invalid"), F.count("client_id").alias("clients")
+    )
 
 
 def prediction_rate_by_day(spark: SparkSession, source_dir: str, tables_dir: str, table_path: str,
@@ -194,7 +195,7 @@ def prediction_rate_by_day(spark: SparkSession, source_dir: str, tables_dir: str
     """Daily scored requests, positives and positive rate of the served model."""
     requests = _stream(spark, source_dir, "predict_requests", files_per_batch).dropDuplicates(["request_id"])
     scored = score_requests(requests, spark, tables_dir, model_id)
-    daily = scored.groupBy(F.to_date("received_at").alias("day")).agg(
+    daily = scored.groupBy(utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("scored"),
         F.count(F.when(F.col("prediction") == 1.0, F.lit(1))).alias("positives"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one output of one run."""
     return f"{shared_root(spark)}/answerable/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` to a fresh location and read it back.
+
+    What follows reads only the columns it needs, starts from files that outlive
+    any executor, and never repeats the work that made the table.
+    """
+    path = new_location(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from answerable.operators import models
-from answerable.plans import crawl, examples, scoring, vectors
+from answerable.plans import crawl, examples, posts, reports, scoring, training, vectors
 from answerable.plans.common import stop_words, training_examples
 from answerable.sources import store
 
@@ -55,13 +55,52 @@ def test_metrics_rewrite_keeps_other_models(spark, scratch):
     assert before == after and len({r[3] for r in after}) == 3
 
 
-def test_request_and_vector_quarantines(spark, scratch):
+def test_replies_and_quarantines_are_replaced_by_a_rerun(spark, scratch):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    replies, bad = scoring.score_request_batch_job(spark, tables_dir, scratch + "/replies", scratch + "/bad")
-    assert spark.read.parquet(replies).count() == scoring.score_request_batch(spark, tables_dir).count()
-    assert spark.read.parquet(bad).count() == scoring.quarantine_bad_requests(spark, tables_dir).count()
-    vec = vectors.validate_post_vectors_job(spark, tables_dir, scratch + "/vectors")
-    assert spark.read.parquet(vec).count() == vectors.validate_post_vectors(spark, tables_dir).count()
+    for _ in range(2):
+        scoring.score_request_batch_job(spark, tables_dir, scratch + "/replies", scratch + "/bad")
+        vectors.validate_post_vectors_job(spark, tables_dir, scratch + "/vectors")
+    requests = {r.request_id: r.valid for r in scoring.parse_requests(spark, tables_dir).collect()}
+    for path, valid in (("/replies", True), ("/bad", False)):
+        ids = [r.request_id for r in spark.read.parquet(scratch + path).collect()]
+        assert sorted(ids) == sorted(i for i, v in requests.items() if v is valid)
+    written = spark.read.parquet(scratch + "/vectors")
+    assert written.count() == written.select("question_id").distinct().count() > 0
+
+
+def test_days_and_counts_do_not_depend_on_session_settings(spark):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+    def results():
+        return [sorted(map(repr, f(spark, tables_dir).drop("last_activity_date").collect()))
+                for f in (posts.daily_top_active_questions, crawl.ingest_completeness_report,
+                          reports.tag_answer_rate_by_month, reports.model_drift_by_week)]
+
+    want = results()
+    changed = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        assert results() == want
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_daily_rerun_without_questions_clears_the_day(spark, scratch):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    pages = spark.read.parquet(f"{source}/daily_pages.parquet")
+    day = str(pages.selectExpr("min(run_date)").first()[0])
+    spark.read.parquet(f"{source}/stop_words.parquet").write.parquet(scratch + "/stop_words.parquet")
+    landed = pages.where(F.col("run_date") == F.lit(day).cast("date"))
+    landed.write.parquet(scratch + "/api_pages.parquet")
+    first = training.daily_train_and_report(spark, scratch, day, scratch + "/out").collect()
+    again = training.daily_train_and_report(spark, scratch, day, scratch + "/out").collect()
+    assert {r.split for r in first} == {"train", "val", "test"} and sorted(first) == sorted(again)
+    landed.withColumn("http_status", F.lit(502)).write.mode("overwrite").parquet(scratch + "/api_pages.parquet")
+    assert training.daily_train_and_report(spark, scratch, day, scratch + "/out").collect() == []
+    assert spark.read.parquet(scratch + "/out/examples").count() == 0
 
 
 def test_requests_scored_with_a_fitted_pipeline(spark, scratch):

@@ -72,7 +72,7 @@ def test_hashed_embedding_model_round_trip(spark, scratch):
     before = {r.question_id: (r.prediction, tuple(r.probability)) for r in fitted.predictions.collect()}
     after = {r.question_id: (r.prediction, tuple(r.probability)) for r in again.collect()}
     assert before == after
-    assert len(fitted.training_log) > 1
+    assert len(fitted.training_log) == models.EPOCHS + 1  # the loss before the first pass, then after each
 
 
 def test_murmur3_counting_learns_and_round_trips(spark, scratch):

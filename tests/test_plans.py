@@ -1,6 +1,6 @@
 """Physical plans keep the properties large inputs need."""
 
-from answerable.plans import examples, posts, scoring
+from answerable.plans import crawl, examples, posts, scoring
 
 
 def _plan(df) -> str:
@@ -24,12 +24,24 @@ def test_merge_aggregates_partially_before_shuffling(spark, sf001):
     assert "Window" not in plan
 
 
-def test_scoring_broadcasts_only_the_weight_row(spark, sf001):
+def test_scoring_joins_no_weights(spark, sf001):
     plan = _plan(scoring.predict_with_weights(spark, sf001))
-    assert "BroadcastExchange IdentityBroadcastMode" in plan or "BroadcastHashJoin" in plan
+    assert "Join" not in plan
     assert "ArrowEvalPython" in plan  # the stemmer is the only Python step
 
 
+def test_pages_are_capped_at_the_scan_and_parsed_in_one_operator(spark, sf001):
+    plan = _plan(crawl.ingest_question_pages(spark, sf001))
+    assert "LessThanOrEqual(page,3)" in plan
+    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_requests_are_parsed_in_one_operator(spark, sf001):
+    plan = _plan(scoring.score_request_batch(spark, sf001))
+    assert sum("from_json" in line for line in plan.splitlines()) == 1
+
+
 def test_seeded_rank_is_windowed_per_bucket(spark, sf001):
     plan = _plan(examples.shuffle_rows(spark, sf001))
     assert "windowspecdefinition(_bucket" in plan

@@ -64,7 +64,7 @@ def test_approximate_split_is_repeatable_and_near_ratios(spark):
         assert abs(sizes[split] - r * 4000) <= 4 * (4000 * r * (1 - r)) ** 0.5 + 1
 
 
-def test_shuffle_plan_reuses_one_exchange(spark):
-    df = splitting.shuffle_positions(_ids_frame(spark, list(range(100))))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Window [row_number()" in plan or "row_number" in plan
+def test_splitting_shuffles_no_text(spark):
+    df = _ids_frame(spark, list(range(100))).selectExpr("question_id", "'some text' as question")
+    plan = splitting.split_exact(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "question" in plan

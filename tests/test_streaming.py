@@ -8,7 +8,9 @@ from answerable.operators import models
 from answerable.plans import scoring
 from answerable.plans.common import stop_words, training_examples
 from answerable.sources import store
+from answerable.sources.tables import SCHEMAS, read_table
 from answerable.streaming import jobs
+from answerable.streaming.changelog import run_available
 
 
 def _land(df, path, cond):
@@ -33,3 +35,24 @@ def test_stream_scoring_with_a_saved_pipeline(spark, scratch):
     streamed = run()
     batch = scoring.score_requests_with_model(store.load_model(scratch + "/lr"), requests.dropDuplicates(["request_id"]))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+
+
+def test_running_stream_keeps_the_weights_it_started_with(spark, scratch):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for name in ("models", "model_weights", "stop_words"):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    requests = read_table(spark, tables_dir, "predict_requests").dropDuplicates(["request_id"])
+    requests.repartition(2).write.parquet(scratch + "/landing")
+    want = sorted(map(tuple, scoring.score_requests(requests, spark, scratch).collect()))
+    changed = read_table(spark, tables_dir, "model_weights").withColumn("coefficient", F.lit(9.0))
+    batches = []
+
+    def collect_then_change_weights(batch, _):
+        batches.append(list(map(tuple, batch.collect())))
+        changed.write.mode("overwrite").parquet(f"{scratch}/model_weights.parquet")
+
+    stream = spark.readStream.schema(SCHEMAS["predict_requests"]).option("maxFilesPerTrigger", 1)
+    scored = scoring.score_requests(stream.parquet(scratch + "/landing"), spark, scratch)
+    run_available(scored.writeStream.foreachBatch(collect_then_change_weights), scratch + "/cp")
+    assert len(batches) == 2 and sorted(batches[0] + batches[1]) == want
+    assert sorted(map(tuple, scoring.score_requests(requests, spark, scratch).collect())) != want
