@@ -109,19 +109,24 @@ def fit_tfidf_logistic(examples: DataFrame, stop_words: list[str],
 
 
 def perceptron(input_dim: int, hidden: tuple[int, ...], epochs: int = EPOCHS,
-               learning_rate: float = LEARNING_RATE, seed: int = SEED) -> MultilayerPerceptronClassifier:
-    """MLlib's multilayer perceptron, trained by gradient descent for exactly ``epochs`` passes.
+               learning_rate: float = LEARNING_RATE, solver: str = "l-bfgs",
+               seed: int = SEED) -> MultilayerPerceptronClassifier:
+    """MLlib's multilayer perceptron.
 
-    The step of pass t is ``learning_rate / sqrt(t)``; a tolerance of zero keeps it from stopping early.
+    ``gd`` makes exactly ``epochs`` passes, the step of pass t being
+    ``learning_rate / sqrt(t)``; it needs a hidden layer of some width.
+    ``l-bfgs`` finds its own steps and may converge, and stop, earlier.
     """
     return MultilayerPerceptronClassifier(
         featuresCol="scaled", labelCol="outcome", layers=[input_dim, *hidden, 2],
-        maxIter=epochs, stepSize=learning_rate, tol=0.0, solver="gd", seed=seed,
+        maxIter=epochs, stepSize=learning_rate, tol=0.0 if solver == "gd" else 1e-6,
+        solver=solver, seed=seed,
     )
 
 
 def fit_neural(examples: DataFrame, encoder, input_dim: int, hidden: tuple[int, ...] = (64,),
-               epochs: int = EPOCHS, learning_rate: float = LEARNING_RATE, seed: int = SEED) -> FittedModel:
+               epochs: int = EPOCHS, learning_rate: float = LEARNING_RATE, solver: str = "l-bfgs",
+               seed: int = SEED) -> FittedModel:
     """Encode every example once, fit a perceptron on the train rows, score every split.
 
     Vectors are standardised first: on the small numbers of a unit-length vector
@@ -132,7 +137,7 @@ def fit_neural(examples: DataFrame, encoder, input_dim: int, hidden: tuple[int,
     encoded = stored(encoder.transform(labelled).select(*keep, "features"), "sentence-vectors")
     tail = Pipeline(stages=[
         StandardScaler(inputCol="features", outputCol="scaled", withMean=True),
-        perceptron(input_dim, hidden, epochs, learning_rate, seed),
+        perceptron(input_dim, hidden, epochs, learning_rate, solver, seed),
     ]).fit(encoded.where(F.col("split") == "train"))
     return FittedModel(PipelineModel(stages=[encoder, *tail.stages]), tail.transform(encoded),
                        list(tail.stages[-1].summary().objectiveHistory))
@@ -140,15 +145,15 @@ def fit_neural(examples: DataFrame, encoder, input_dim: int, hidden: tuple[int,
 
 def fit_hashed_embedding_classifier(examples: DataFrame, dim: int = features.EMBEDDING_DIM,
                                     **kwargs) -> FittedModel:
-    """The neural classifier on the default hashed text encoder."""
+    """The neural classifier on the default hashed text encoder, trained for a fixed number of passes."""
     encoder = HashedTextEncoder(inputCol="question", outputCol="features", dim=dim)
-    return fit_neural(examples, encoder, dim, **kwargs)
+    return fit_neural(examples, encoder, dim, **{"solver": "gd", **kwargs})
 
 
 def fit_vector_classifier(examples: DataFrame, dim: int, **kwargs) -> FittedModel:
-    """The neural classifier on stored encoder vectors (column ``vector``)."""
+    """The neural classifier on stored encoder vectors (column ``vector``), trained for a fixed number of passes."""
     encoder = ArrayToVector(inputCol="vector", outputCol="features")
-    return fit_neural(examples, encoder, dim, **kwargs)
+    return fit_neural(examples, encoder, dim, **{"solver": "gd", **kwargs})
 
 
 def split_metrics(predictions: DataFrame, model_name: str) -> DataFrame:
