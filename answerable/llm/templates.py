@@ -6,10 +6,9 @@ fields.  Below that, a longer line has one template for each quarter of its othe
 words, in which that quarter is variable too; so lines that differ in one place
 share a template.
 
-A template recurs if its lines stand in different surroundings.  Lines that only
-follow the same neighbours again belong to copies of a whole document, which are
-left to whole-document deduplication.  The document with the smallest id keeps a
-recurring line; all others lose it.
+Of all documents with a template, the one with the smallest id keeps its line.  The
+others lose it, but for copies of the keeper as a whole, which are left to
+whole-document deduplication.  A sketch of each document tells copies from others.
 """
 
 from __future__ import annotations
@@ -29,15 +28,39 @@ LEADING_WORDS = 2
 LONG_LINE = 12
 # Shorter lines are never dropped: they recur by chance.
 SHORT_LINE = 3
-# So many different surroundings make a template recurrent, however many copies it has besides.
-MANY_SURROUNDINGS = 15
+# Word runs that a document's sketch is made from.
+RUN_WORDS = 5
+# Sketches of documents with a similarity of 0.7 differ in about so many of their 64 bits.
+DIFFERENT_BITS = 10
 
 _VISIBLE = byte_class("visible")
 _FIELD = np.uint64(0x5DEECE66D)
 
 
+def sketches(tokens: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
+    """64 bits for each of ``count`` texts: one for the least hash among each 64th of its word runs.
+
+    Two texts differ in about half of the bits if they share no run, and in fewer the more
+    they share.  A 64th without any run takes the least hash of the next one that has some.
+    """
+    runs = tokens.copy()
+    for ahead in range(1, min(RUN_WORDS, len(tokens))):
+        same = texts[ahead:] == texts[:-ahead]
+        runs[:-ahead] = np.where(same, mix(runs[:-ahead] + tokens[ahead:]), runs[:-ahead])
+    runs = mix(runs)
+    none = np.uint64((1 << 64) - 1)
+    least = np.full(64 * count, none)
+    np.minimum.at(least, texts * 64 + (runs >> np.uint64(58)).astype(np.int64), runs)
+    least = least.reshape(count, 64)
+    place = np.arange(128)
+    filled = np.where(np.tile(least != none, 2), place, 127)
+    source = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1][:, :64]
+    values = np.take_along_axis(least, source % 64, 1) + (source - place[:64]).astype(np.uint64)
+    return np.packbits((mix(values) >> np.uint64(63)).astype(np.uint8), axis=1).view(np.int64).ravel()
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each line that may be dropped: its document, number, templates and neighbours."""
+    """For each line that may be dropped: its document with a sketch, its number and templates."""
     for batch in batches:
         for low, high in blocks(batch["text"]):
             part = batch.slice(low, high - low)
@@ -52,12 +75,6 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = np.append(first[1:], len(tokens))
             text, count = texts[first], last - first
             whole = hash_spans(tokens, first, last)
-            # At the edge of a text, the neighbour on the other side stands in for the missing one.
-            opens, closes = np.diff(text, prepend=-1) != 0, np.diff(text, append=-1) != 0
-            before, after = np.roll(whole, 1), np.roll(whole, -1)
-            before, after = np.where(opens, after, before), np.where(closes, before, after)
-            alone = opens & closes
-            before[alone] = after[alone] = 0
             leaf = mix(hash_spans(tokens, first, first + np.minimum(LEADING_WORDS, count)) + count.astype(np.uint64))
             keys = [mix(whole ^ leaf)]
             rest = count - LEADING_WORDS
@@ -69,67 +86,50 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ahead = hash_spans(tokens, first[long], a[long])
                 key[long] = mix(ahead * np.uint64(3) + hash_spans(tokens, b[long], last[long]) + leaf[long] + np.uint64(quarter))
                 keys.append(key)
-            # Within its document, only a line's first occurrence counts.
-            both = np.stack([text.astype(np.uint64), whole])
-            fresh = np.zeros(len(first), bool)
-            fresh[np.unique(both, axis=1, return_index=True)[1]] = True
             line = breaks[first] - np.append(0, np.cumsum(words.data == 10))[text_bytes(part["text"])[1][:-1]][text]
             used = np.flatnonzero(count > SHORT_LINE)
             sizes = np.where(count[used] >= LONG_LINE, 5, 1)
             table = np.stack(keys, 1)[used]
             flat = table[np.arange(5) < sizes[:, None]]
             keep = pa.array(text[used])
+            sketch = sketches(tokens, texts, part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"].take(keep),
                     part["uid"].take(keep),
+                    pa.array(sketch[text[used]]),
                     pa.array(line[used], pa.int32()),
-                    pa.array(fresh[used]),
-                    pa.array(before[used].astype(np.int64)),
-                    pa.array(after[used].astype(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(flat.astype(np.int64))),
                 ],
-                names=["doc_id", "uid", "line", "fresh", "before", "after", "templates"],
+                names=["doc_id", "uid", "sketch", "line", "templates"],
             )
 
 
-def _surroundings(column: str):
-    """About how many different values a column has: each sets two of 64 bits."""
-    bit = lambda value: f"shiftleft(1L, cast(pmod({value}, 64) as int))"
-    return F.ceil(F.bit_count(F.bit_or(F.expr(f"{bit(column)} | {bit(f'shiftright({column}, 6)')}"))) / 2)
-
-
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``row`` (all columns of a document), ``kept_text``, ``n_lines`` and ``n_dropped``.
 
     ``kept_text`` is the text without its dropped lines; the others keep their order and
-    their line ends.  Null and empty texts stay as they are.  Rows with the keeper's id all keep
-    the line; no id counts as the largest.
+    their line ends.  Null and empty texts stay as they are.  No id counts as the largest; of
+    different documents with the smallest id, one keeps the line.
     """
     uid = F.xxhash64("doc_id", "text")
     parsed = documents.select(F.col("doc_id").cast("long"), uid.alias("uid"), "text").mapInArrow(
         _parse,
-        "doc_id long, uid long, line int, fresh boolean, before long, after long, templates array<long>",
+        "doc_id long, uid long, sketch long, line int, templates array<long>",
     )
     lines = kept(parsed, "lines")
     owner = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     recurring = (
-        lines.where("fresh")
-        .select("before", "after", owner.alias("keeper"), F.explode("templates").alias("template"))
+        lines.select("sketch", owner.alias("owner"), F.explode("templates").alias("template"))
         .groupBy("template")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.least(_surroundings("before"), _surroundings("after")).alias("places"),
-            F.min("keeper").alias("keeper"),
-        )
-        .where(F.col("places") >= 2)
-        .where((2 * F.col("places") >= F.col("n")) | (F.col("places") >= MANY_SURROUNDINGS))
+        .agg(F.count(F.lit(1)).alias("n"), F.min_by("sketch", "owner").alias("keeper"))
+        .where("n > 1")
         .select("template", "keeper")
     )
     dropped = (
-        lines.select("uid", "line", owner.alias("owner"), F.explode("templates").alias("template"))
+        lines.select("uid", "line", "sketch", F.explode("templates").alias("template"))
         .join(recurring, "template")
-        .where("owner != keeper")
+        .where(F.bit_count(F.col("sketch").bitwiseXOR(F.col("keeper"))) >= DIFFERENT_BITS)
         .groupBy("uid")
         .agg(F.collect_set("line").alias("dropped"))
     )

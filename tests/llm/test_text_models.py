@@ -88,6 +88,20 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert got[20].kept_text is None and got[21].kept_text == ""
 
 
+def test_shared_passages_go_and_edited_copies_stay_whole(spark):
+    rng = random.Random(5)
+    lines = lambda n: [" ".join(f"w{rng.choice('abcdefghij')}{rng.choice('klmnopqrst')}{rng.choice('uvwxyz')}" for _ in range(20)) for _ in range(n)]
+    passage = lines(4)
+    texts = [lines(3) + passage + lines(i) for i in range(1, 5)] + [passage + lines(6)]
+    copied = lines(12)
+    edited = [*copied[:5], copied[5].replace(copied[5].split()[9], "changed"), *copied[6:]]
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate([*texts, copied, edited])], "doc_id long, text string")
+    got = {r.row.doc_id: r.kept_text.split("\n") for r in drop_recurring_lines(table).collect()}
+    assert got[0] == texts[0] and got[5] == copied and got[6] == edited
+    for i in range(1, 5):
+        assert got[i] == [line for line in texts[i] if line not in passage]
+
+
 def test_most_of_the_nearest_vectors_are_found(spark):
     points = np.random.default_rng(6).normal(size=(1500, 16))
     points[100:140] = points[0]
