@@ -54,6 +54,17 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return text[new], hashes[new]
 
 
+def alike(left: pa.Array, right: pa.Array, similarity: float = SIMILARITY) -> np.ndarray:
+    """For each row, whether its two texts have at least the given similarity; texts without words have none."""
+    sides = [shingles(split_words(texts, _ALNUM)) for texts in (left, right)]
+    rows, hashes = (np.concatenate(x) for x in zip(*sides))
+    order = np.lexsort((hashes, rows))
+    rows, hashes = rows[order], hashes[order]
+    twice = (rows[1:] == rows[:-1]) & (hashes[1:] == hashes[:-1])
+    common = np.bincount(rows[1:][twice], minlength=len(left))
+    return (common > 0) & (common >= similarity * (np.bincount(rows, minlength=len(left)) - common) - 1e-3)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's class (a hash of its whole shingle set) and its keys in the tries."""
     for batch in batches:

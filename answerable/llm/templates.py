@@ -7,8 +7,9 @@ words, in which that quarter is variable too; so lines that differ in one place
 share a template.
 
 Of all documents with a template, the one with the smallest id keeps its line.  The
-others lose it, but for copies of the keeper as a whole, which are left to
-whole-document deduplication.  A sketch of each document tells copies from others.
+others lose it, but for near duplicates of the keeper as a whole, which are left to
+whole-document deduplication.  A sketch of each document finds those that may be near
+duplicates; their shingles are then compared exactly.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerable.llm.near_duplicates import alike
 from answerable.llm.storage import kept
 from answerable.llm.words import blocks, byte_class, hash_spans, mix, split_words, text_bytes
 
@@ -30,10 +32,12 @@ LONG_LINE = 12
 SHORT_LINE = 3
 # Word runs that a document's sketch is made from.
 RUN_WORDS = 5
-# Sketches of documents with a similarity of 0.7 differ in about so many of their 64 bits.
-DIFFERENT_BITS = 10
+# Documents whose sketches differ in fewer of their 64 bits are compared exactly.  Near duplicates
+# differ in 6 on average, and practically never in so many; unrelated documents differ in 32.
+CLOSE_BITS = 20
 
 _VISIBLE = byte_class("visible")
+_ALNUM = byte_class("alnum")
 _FIELD = np.uint64(0x5DEECE66D)
 
 
@@ -92,7 +96,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = np.stack(keys, 1)[used]
             flat = table[np.arange(5) < sizes[:, None]]
             keep = pa.array(text[used])
-            sketch = sketches(tokens, texts, part.num_rows)
+            plain = split_words(part["text"], _ALNUM)
+            sketch = sketches(plain.hashes, plain.texts, part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"].take(keep),
@@ -105,6 +110,21 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low, high in blocks(batch["text"]):
+            part = batch.slice(low, high - low)
+            yield part.select(["uid", "keeper"]).filter(pa.array(alike(part["text"], part["keeper_text"])))
+
+
+def near_duplicates_among(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (uid, keeper) whose texts are near duplicates; ``texts`` has uid and text."""
+    wanted = pairs.select("uid").union(pairs.select("keeper")).distinct()
+    texts = kept(texts.join(wanted, "uid", "left_semi").dropDuplicates(["uid"]), "compared_texts")
+    keepers = texts.select(F.col("uid").alias("keeper"), F.col("text").alias("keeper_text"))
+    return pairs.join(texts, "uid").join(keepers, "keeper").select("uid", "keeper", "text", "keeper_text").mapInArrow(_alike, "uid long, keeper long")
+
+
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``row`` (all columns of a document), ``kept_text``, ``n_lines`` and ``n_dropped``.
 
@@ -120,19 +140,23 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     lines = kept(parsed, "lines")
     owner = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     recurring = (
-        lines.select("sketch", owner.alias("owner"), F.explode("templates").alias("template"))
+        lines.select("uid", "sketch", owner.alias("owner"), F.explode("templates").alias("template"))
         .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("n"), F.min_by("sketch", "owner").alias("keeper"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min_by("uid", "owner").alias("keeper"), F.min_by("sketch", "owner").alias("keeper_sketch"))
         .where("n > 1")
-        .select("template", "keeper")
+        .drop("n")
     )
-    dropped = (
+    close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("keeper_sketch"))) < CLOSE_BITS
+    shared = kept(
         lines.select("uid", "line", "sketch", F.explode("templates").alias("template"))
         .join(recurring, "template")
-        .where(F.bit_count(F.col("sketch").bitwiseXOR(F.col("keeper"))) >= DIFFERENT_BITS)
-        .groupBy("uid")
-        .agg(F.collect_set("line").alias("dropped"))
+        .where("uid != keeper")
+        .select("uid", "line", "keeper", close.alias("close")),
+        "shared_lines",
     )
+    pairs = kept(shared.where("close").select("uid", "keeper").distinct(), "close_pairs")
+    copies = near_duplicates_among(pairs, documents.select(uid.alias("uid"), "text"))
+    dropped = shared.join(copies, ["uid", "keeper"], "left_anti").groupBy("uid").agg(F.collect_set("line").alias("dropped"))
     row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
     joined = documents.select(row, uid.alias("uid")).join(dropped, "uid", "left")
     parts = F.split("row.text", "\n", -1)

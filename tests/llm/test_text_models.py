@@ -102,6 +102,21 @@ def test_shared_passages_go_and_edited_copies_stay_whole(spark):
         assert got[i] == [line for line in texts[i] if line not in passage]
 
 
+def test_a_shared_line_stays_only_in_near_duplicates_of_its_keeper(spark):
+    rng = random.Random(7)
+    lines = lambda n: [" ".join(f"w{rng.randrange(10**6):06d}x".translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(20)) for _ in range(n)]
+    texts, expected = [], []
+    for _ in range(20):
+        base = lines(20)
+        # Of 20 lines, 17 are shared for a similarity of about 0.74, and 19 for one of about 0.9.
+        related, copy = base[:17] + lines(3), base[:19] + lines(1)
+        texts += [base, related, copy]
+        expected += [base, related[17:], copy]
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.row.doc_id: r.kept_text.split("\n") for r in drop_recurring_lines(table).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_most_of_the_nearest_vectors_are_found(spark):
     points = np.random.default_rng(6).normal(size=(1500, 16))
     points[100:140] = points[0]
