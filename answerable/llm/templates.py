@@ -4,7 +4,8 @@ Lines are parsed by a tree of fixed depth, as log messages are: first by their
 number of words, then by their leading words.  Words with digits are variable
 fields.  Below that, a longer line has one template for each quarter of its other
 words, in which that quarter is variable too; so lines that differ in one place
-share a template.
+share a template.  At least half of a template's words are constant; a line with more
+fields, such as a row of numbers, recurs only where all its words do.
 
 Of all documents with a template, the one with the smallest id keeps its line.  The
 others lose it, but for near duplicates of the keeper as a whole, which are left to
@@ -72,29 +73,34 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(words.hashes):
                 continue
             digits = np.append(0, np.cumsum((words.data >= 48) & (words.data <= 57)))
-            tokens = np.where(digits[words.ends] > digits[words.starts], _FIELD, words.hashes)
+            field = digits[words.ends] > digits[words.starts]
             breaks = np.append(0, np.cumsum(words.data == 10))[words.starts]
             texts = words.texts
             first = np.flatnonzero((np.diff(breaks, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0))
-            last = np.append(first[1:], len(tokens))
+            last = np.append(first[1:], len(texts))
             text, count = texts[first], last - first
+            constant = np.append(0, np.cumsum(~field))
+            general = 2 * (constant[last] - constant[first]) >= count
+            tokens = np.where(field & np.repeat(general, count), _FIELD, words.hashes)
             whole = hash_spans(tokens, first, last)
             leaf = mix(hash_spans(tokens, first, first + np.minimum(LEADING_WORDS, count)) + count.astype(np.uint64))
-            keys = [mix(whole ^ leaf)]
+            keys, used_keys = [mix(whole ^ leaf)], [count > SHORT_LINE]
             rest = count - LEADING_WORDS
             for quarter in range(4):
                 a = first + LEADING_WORDS + rest * quarter // 4
                 b = first + LEADING_WORDS + rest * (quarter + 1) // 4
-                long = np.flatnonzero(count >= LONG_LINE)
+                outside = constant[last] - constant[b] + constant[a] - constant[first]
+                used_keys.append((count >= LONG_LINE) & (2 * outside >= count))
+                long = np.flatnonzero(used_keys[-1])
                 key = np.zeros(len(first), np.uint64)
                 ahead = hash_spans(tokens, first[long], a[long])
                 key[long] = mix(ahead * np.uint64(3) + hash_spans(tokens, b[long], last[long]) + leaf[long] + np.uint64(quarter))
                 keys.append(key)
             line = breaks[first] - np.append(0, np.cumsum(words.data == 10))[text_bytes(part["text"])[1][:-1]][text]
             used = np.flatnonzero(count > SHORT_LINE)
-            sizes = np.where(count[used] >= LONG_LINE, 5, 1)
-            table = np.stack(keys, 1)[used]
-            flat = table[np.arange(5) < sizes[:, None]]
+            chosen = np.stack(used_keys, 1)[used]
+            sizes = chosen.sum(1)
+            flat = np.stack(keys, 1)[used][chosen]
             keep = pa.array(text[used])
             plain = split_words(part["text"], _ALNUM)
             sketch = sketches(plain.hashes, plain.texts, part.num_rows)

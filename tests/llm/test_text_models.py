@@ -117,6 +117,16 @@ def test_a_shared_line_stays_only_in_near_duplicates_of_its_keeper(spark):
     assert [got[i] for i in range(len(texts))] == expected
 
 
+def test_rows_of_numbers_recur_only_if_the_numbers_do(spark):
+    rng = random.Random(8)
+    row = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    tables = [[row(5), f"Total {row(4)}", row(14), f"mean of all {row(12)}"] for _ in range(6)]
+    same = row(6)
+    table = spark.createDataFrame([(i, "\n".join([*t, same])) for i, t in enumerate(tables)], "doc_id long, text string")
+    got = {r.row.doc_id: r.kept_text.split("\n") for r in drop_recurring_lines(table).collect()}
+    assert got == {i: t + [same] * (i == 0) for i, t in enumerate(tables)}
+
+
 def test_most_of_the_nearest_vectors_are_found(spark):
     points = np.random.default_rng(6).normal(size=(1500, 16))
     points[100:140] = points[0]
