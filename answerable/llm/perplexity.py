@@ -1,14 +1,14 @@
 """Score texts with a hierarchical Pitman-Yor model of words in the context of the word before.
 
 Every context is a Chinese restaurant whose tables serve words; each of its tables
-is a customer of the parent restaurant, which all contexts share.  Contexts are
-hashed into a fixed number of restaurants, so that their totals can be sent to every
-task.  The words themselves are dealt over the cluster: a task holds all that was
-counted for its words, in every context.
-
-Gibbs sweeps seat the customers anew, given the totals of the sweep before.  A
-task keeps no state between sweeps; it repeats the earlier ones from their totals
-and a fixed seed.  Scores use the predictive probabilities averaged over sweeps.
+is a customer of the parent restaurant, which all contexts share.  A cell is a word
+in a context.  Tokens are counted by cell within blocks of texts first, so that a
+frequent word moves no more rows than it has contexts.  Totals of contexts and of
+words are tables like the cells, and are joined to them.
+
+Gibbs sweeps seat the customers of each cell anew, given the totals of the sweep
+before.  A cell with one customer always has one table, so that only the others take
+part.  Scores use the predictive probabilities averaged over sweeps.
 """
 
 from __future__ import annotations
@@ -21,80 +21,59 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerable.llm.storage import kept
 from answerable.llm.words import blocks, byte_class, mix, split_words
 
-CONTEXTS = 1 << 16
 SWEEPS = 3
 STRENGTH = 1.0
-# Words of text that are dealt out together.
+# Words of text whose cells are counted together.
 BLOCK_WORDS = 1_500_000
 
 _VISIBLE = byte_class("visible")
 _END = np.uint64(0xE17A1465B1A3C0D5)
-_SHARES = "bucket int, block long, words binary, tokens binary, contexts binary, counts binary, taught binary, ids array<long>"
-
-
-def _deal(buckets: int):
-    """Deal the tokens of each block of texts over buckets by their hash.
-
-    A row holds the distinct words of one block and bucket, and for each token the number of
-    its word and its context, in the order of the texts; ``counts`` has the tokens per text."""
-
-    def share(block, ids, taught, tokens, contexts, texts) -> pa.RecordBatch:
-        order = np.argsort((tokens % np.uint64(buckets)).astype(np.int32), kind="stable")
-        tokens, contexts, texts = tokens[order], contexts[order], texts[order]
-        bounds = np.searchsorted((tokens % np.uint64(buckets)).astype(np.int64), np.arange(buckets + 1))
-        rows = []
-        for bucket in range(buckets):
-            a, b = bounds[bucket], bounds[bucket + 1]
-            words, which = np.unique(tokens[a:b], return_inverse=True)
-            rows.append(
-                (
-                    bucket,
-                    block,
-                    words.tobytes(),
-                    which.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32).tobytes(),
-                    contexts[a:b].tobytes(),
-                    np.bincount(texts[a:b], minlength=len(ids)).astype(np.int32).tobytes(),
-                    taught.tobytes(),
-                    ids if bucket == 0 else None,
-                )
-            )
-        names = [x.split()[0] for x in _SHARES.split(", ")]
-        kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64())]
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for batch in batches:
-            for low, high in blocks(batch["text"]):
-                part = batch.slice(low, high - low)
-                words = split_words(part["text"], _VISIBLE)
-                tokens = np.insert(words.hashes, words.first[1:], _END)
-                texts = np.repeat(np.arange(part.num_rows), np.diff(words.first) + 1)
-                # A text begins as after the end of another one.
-                contexts = (mix(np.append(_END, tokens[:-1])) >> np.uint64(48)).astype(np.uint16)
-                held.append((part["doc_id"].to_pylist(), part["taught"].to_numpy(zero_copy_only=False), tokens, contexts, texts))
-                size += len(tokens)
-                if size >= BLOCK_WORDS:
-                    yield share(block, *_together(held))
-                    block, held, size = block + 1, [], 0
-        if held:
-            yield share(block, *_together(held))
-
-    return run
-
-
-def _together(parts: list[tuple]) -> tuple:
-    ids, taught, tokens, contexts, texts = zip(*parts)
-    shifts = np.cumsum([0, *map(len, ids)])
-    return (
-        [x for own in ids for x in own],
-        np.concatenate(taught).astype(bool),
-        np.concatenate(tokens),
-        np.concatenate(contexts),
-        np.concatenate([own + shift for own, shift in zip(texts, shifts)]),
-    )
+_COUNTED = "block long, place int, context long, word long, n int, ids array<long>, lengths binary, places binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of texts a row per cell, with its tokens in taught texts, and one row for the
+    texts: their ids, their lengths and for each token the place of its cell."""
+    names = [x.split()[0] for x in _COUNTED.split(", ")]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+
+    def block(number: int, parts: list[tuple]) -> pa.RecordBatch:
+        ids, lengths, taught, words, contexts = zip(*parts)
+        lengths, words, contexts = np.concatenate(lengths), np.concatenate(words), np.concatenate(contexts)
+        order = np.lexsort((words, contexts))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(words[order]) != 0) | (np.diff(contexts[order]) != 0)
+        places = np.empty(len(order), np.int32)
+        places[order] = np.cumsum(new) - 1
+        first = order[new]
+        n = np.bincount(places, np.repeat(np.concatenate(taught).astype(bool), lengths), len(first)).astype(np.int32)
+        texts = ([x for own in ids for x in own], lengths.astype(np.int32).tobytes(), places.tobytes())
+        cells = (np.arange(len(first), dtype=np.int32), contexts[first].view(np.int64), words[first].view(np.int64), n)
+        columns = [pa.array(np.full(len(first) + 1, number), pa.int64())]
+        columns += [pa.concat_arrays([pa.array(x, k), pa.nulls(1, k)]) for x, k in zip(cells, kinds[1:5])]
+        columns += [pa.concat_arrays([pa.nulls(len(first), k), pa.array([x], k)]) for x, k in zip(texts, kinds[5:])]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
+    for batch in batches:
+        for low, high in blocks(batch["text"]):
+            part = batch.slice(low, high - low)
+            words = split_words(part["text"], _VISIBLE)
+            tokens = np.insert(words.hashes, words.first[1:], _END)
+            # A text begins as after the end of another one.
+            contexts = mix(np.append(_END, tokens[:-1]))
+            taught = part["taught"].to_numpy(zero_copy_only=False)
+            held.append((part["doc_id"].to_pylist(), np.diff(words.first) + 1, taught, tokens, contexts))
+            size += len(tokens)
+            if size >= BLOCK_WORDS:
+                yield block(number, held)
+                number, held, size = number + 1, [], 0
+    if held:
+        yield block(number, held)
 
 
 def seat(rng: np.random.Generator, customers: np.ndarray, chance: np.ndarray, discount: float) -> np.ndarray:
@@ -115,139 +94,40 @@ def seat(rng: np.random.Generator, customers: np.ndarray, chance: np.ndarray, di
     return tables
 
 
-class Restaurants:
-    """What one task holds: for its words, the customers in each context."""
-
-    def __init__(self, rows: list[dict]):
-        self.rows = rows
-        words = [np.frombuffer(r["words"], np.uint64) for r in rows]
-        self.words, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]), return_inverse=True)
-        ends = np.cumsum([0, *map(len, words)])
-        self.numbers = [which[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        taught = []
-        for i, row in enumerate(rows):
-            learn = np.repeat(np.frombuffer(row["taught"], bool), np.frombuffer(row["counts"], np.int32))
-            taught.append(self.cells_of(i)[learn])
-        # A cell is a word in a context.
-        self.cells, self.customers = np.unique(np.concatenate([np.zeros(0, np.int64), *taught]), return_counts=True)
-        self.word, self.context = self.cells >> 16, self.cells & (CONTEXTS - 1)
-        self.counts = np.bincount(self.word, self.customers, len(self.words)).astype(np.int64)
-
-    def cells_of(self, i: int) -> np.ndarray:
-        row, numbers = self.rows[i], self.numbers[i]
-        tokens = np.frombuffer(row["tokens"], np.uint16 if len(numbers) <= 1 << 16 else np.uint32)
-        return (numbers[tokens].astype(np.int64) << 16) | np.frombuffer(row["contexts"], np.uint16)
-
-    def sweeps(self, seed: int, totals: list[dict]) -> Iterator[np.ndarray]:
-        """The tables of each cell: first one each, then after each sweep given its totals."""
-        rng = np.random.default_rng(seed)
-        tables = np.ones(len(self.cells), np.int64)
-        yield tables
-        for total in totals:
-            parent = self.parent(tables, total)
-            weight = (STRENGTH + total["discount"] * total["tables"][self.context]) * parent[self.word]
-            tables = seat(rng, self.customers, weight, total["discount"])
-            yield tables
-
-    def parent(self, tables: np.ndarray, total: dict) -> np.ndarray:
-        """Each word's probability in the shared restaurant; a word that was not learned is new there."""
-        served = np.bincount(self.word, tables, len(self.words))
-        new = STRENGTH + total["parent_discount"] * total["words"]
-        return np.where(served > 0, served - total["parent_discount"], new) / (STRENGTH + total["tables"].sum())
-
-
-def _tally(totals: list[dict]):
-    """A task's part of the totals after the last sweep so far, as (name, place, n)."""
+def _seat(discount: float, sweep: int):
+    """The tables of each cell, given its customers and the weight of a new table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Restaurants([row for batch in batches for row in batch.to_pylist()])
-        *_, tables = own.sweeps(TaskContext.get().partitionId(), totals)
-        served = np.bincount(own.word, tables, len(own.words))
-        sums = {
-            "tables": np.bincount(own.context, tables, CONTEXTS),
-            "customers": np.bincount(own.context, own.customers, CONTEXTS),
-            # Numbers of learned words, and of cells and words with one and with two customers.
-            "sizes": np.array([(own.counts > 0).sum(), *[(x == k).sum() for x in (own.customers, served) for k in (1, 2)]]),
-        }
-        for name, values in sums.items():
-            place = np.flatnonzero(values)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(place), pa.string()), pa.array(place, pa.int32()), pa.array(values[place].astype(np.int64))],
-                names=["name", "place", "n"],
-            )
+        rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            tables = seat(rng, batch["n"].to_numpy(), batch["weight"].to_numpy(), discount)
+            yield pa.RecordBatch.from_arrays([batch["context"], batch["word"], batch["n"], pa.array(tables)], names=["context", "word", "n", "tables"])
 
     return run
 
 
-def _totals(shares: DataFrame, before: list[dict]) -> dict:
-    """Totals over all tasks: a number for each context and a few more."""
-    rows = shares.mapInArrow(_tally(before), "name string, place int, n long").groupBy("name", "place").agg(F.sum("n").alias("n"))
-    sums = {"tables": np.zeros(CONTEXTS), "customers": np.zeros(CONTEXTS), "sizes": np.zeros(5)}
-    for row in rows.toLocalIterator():
-        sums[row[0]][row[1]] = row[2]
-    words, *few = sums.pop("sizes")
-    discount = lambda one, two: min(0.95, max(0.05, one / max(1.0, one + 2 * two)))
-    first = before[0] if before else {"discount": discount(*few[:2]), "parent_discount": discount(*few[2:])}
-    return sums | {"words": words, "discount": first["discount"], "parent_discount": first["parent_discount"]}
+def _discount(one: int, two: int) -> float:
+    return min(0.95, max(0.05, one / max(1.0, one + 2 * two)))
 
 
-def _score(totals):
-    """For each share, the sums of its tokens' log probabilities by text."""
+def _sum_up(n: int, vocabulary: int):
+    """The scores of the texts of one block, from those of its cells."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Restaurants([row for batch in batches for row in batch.to_pylist()])
-        held = totals.value
-        seatings = list(own.sweeps(TaskContext.get().partitionId(), held))[1:]
-        parents = [own.parent(tables, total) for tables, total in zip(seatings, held[1:] + held[-1:])]
-        n, vocabulary = held[0]["customers"].sum(), held[0]["words"]
-        base = np.log10((own.counts + 0.5) / (n + 0.5 * (vocabulary + 1)))
-        for i, row in enumerate(own.rows):
-            cells = own.cells_of(i)
-            word, context = cells >> 16, cells & (CONTEXTS - 1)
-            at = np.minimum(np.searchsorted(own.cells, cells), max(len(own.cells) - 1, 0))
-            known = own.cells[at] == cells if len(own.cells) else np.zeros(len(cells), bool)
-            chance = np.zeros(len(cells))
-            for tables, parent, total in zip(seatings, parents, held[1:] + held[-1:]):
-                discount = total["discount"]
-                chance += (STRENGTH + discount * total["tables"][context]) * parent[word] / (STRENGTH + total["customers"][context])
-                here = at[known]
-                chance[known] += (own.customers[here] - discount * tables[here]) / (STRENGTH + total["customers"][context[known]])
-            text = np.repeat(np.arange(len(row["counts"]) // 4), np.frombuffer(row["counts"], np.int32))
-            sums = lambda values: np.bincount(text, values, len(row["counts"]) // 4)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {
-                        "block": row["block"],
-                        "ids": row["ids"],
-                        "tokens": row["counts"],
-                        "known": sums(own.counts[word] > 0).astype(np.int32).tobytes(),
-                        "base": sums(base[word]).tobytes(),
-                        "score": sums(np.log10(chance / max(1, len(seatings)))).tobytes(),
-                    }
-                ],
-                schema=pa.schema(
-                    [("block", pa.int64()), ("ids", pa.list_(pa.int64()))] + [(x, pa.binary()) for x in ("tokens", "known", "base", "score")]
-                ),
-            )
+    def run(texts: pa.Table, cells: pa.Table) -> pa.Table:
+        place = cells["place"].to_numpy()
+        count, score = np.zeros(len(place)), np.zeros(len(place))
+        count[place], score[place] = cells["count"].to_numpy(), cells["score"].to_numpy()
+        base = np.log10((count + 0.5) / (n + 0.5 * (vocabulary + 1)))
+        lengths = np.frombuffer(texts["lengths"][0].as_py(), np.int32)
+        places = np.frombuffer(texts["places"][0].as_py(), np.int32)
+        first = np.cumsum(lengths) - lengths
+        sums = lambda values: np.add.reduceat(values[places], first)
+        columns = [texts["ids"][0].values, lengths.astype(np.int64), sums((count > 0).astype(np.int64)), sums(base), sums(score)]
+        return pa.table([pa.array(x) for x in columns], names=[x.split()[0] for x in _SCORES.split(", ")])
 
     return run
 
 
-def _gather(table: pa.Table) -> pa.Table:
-    """One row for each text of a block, summed over its buckets."""
-    ids = next(x for x in table["ids"].to_pylist() if x is not None)
-    total = lambda name, kind: np.sum([np.frombuffer(x, kind) for x in table[name].to_pylist()], axis=0)
-    return pa.table(
-        {
-            "doc_id": pa.array(ids, pa.int64()),
-            "n_tokens": pa.array(total("tokens", np.int32).astype(np.int64)),
-            "n_known": pa.array(total("known", np.int32).astype(np.int64)),
-            "base_score": pa.array(total("base", float)),
-            "score": pa.array(total("score", float)),
-        }
-    )
-
-
 def score_texts(documents: DataFrame, taught: F.Column, sweeps: int = SWEEPS) -> DataFrame:
     """Scores of all documents by a model of those for which ``taught`` holds.
 
@@ -257,20 +137,67 @@ def score_texts(documents: DataFrame, taught: F.Column, sweeps: int = SWEEPS) ->
     one event.  A null text is empty; an empty one has only its end.  Repeated rows are scored
     and learned from each by itself.
     """
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(taught, F.lit(False)).alias("taught"))
-    # The checkpoint keeps the partitions, so that each later pass finds its words together.
-    shares = rows.mapInArrow(_deal(buckets), _SHARES).repartition(buckets, "bucket").checkpoint()
-    totals: list[dict] = []
-    for _ in range(sweeps):
-        totals.append(_totals(shares, totals))
-    scored = shares.mapInArrow(
-        _score(spark.sparkContext.broadcast(totals)),
-        "block long, ids array<long>, tokens binary, known binary, base binary, score binary",
+    counted = kept(rows.mapInArrow(_count, _COUNTED), "counted")
+    asked = counted.where("place is not null").select("block", "place", "context", "word", "n")
+    cells = kept(asked.groupBy("context", "word").agg(F.sum("n").alias("n")), "cells")
+    learned = cells.where("n > 0")
+    # Every cell begins with one table.
+    total = lambda key, name: learned.groupBy(key).agg(F.sum("n").alias(name), F.count(F.lit(1)).alias("tables"), F.sum((F.col("n") == 1).cast("long")).alias("single"))
+    contexts, words = kept(total("context", "customers"), "contexts"), kept(total("word", "count"), "words")
+    few = lambda table, column: table.agg(*[F.count_if(F.col(column) == k) for k in (1, 2)]).first()
+    discount, parent_discount = _discount(*few(learned, "n")), _discount(*few(words, "tables"))
+    n, vocabulary, tables = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+
+    # The weight of new tables in a context, and each word's probability in the shared restaurant.
+    opening = lambda column: STRENGTH + discount * F.col(column)
+    shared = lambda column, all_tables: (F.col(column) - parent_discount) / (STRENGTH + all_tables)
+    unseen = lambda all_tables: (STRENGTH + parent_discount * vocabulary) / (STRENGTH + all_tables)
+    seated = learned.where("n > 1")
+    news, in_context, in_parent, seatings = [], [], [], []
+    for sweep in range(sweeps):
+        weighed = (
+            seated.select("context", "word", "n")
+            .join(contexts.select("context", opening("tables").alias("opening")), "context")
+            .join(words.select("word", shared("tables", tables).alias("parent")), "word")
+            .select("context", "word", "n", (F.col("opening") * F.col("parent")).alias("weight"))
+        )
+        seated = kept(weighed.sortWithinPartitions("word", "context").mapInArrow(_seat(discount, sweep), "context long, word long, n long, tables long"), "seated")
+        again = lambda table, key: table.drop("tables").join(seated.groupBy(key).agg(F.sum("tables").alias("more")), key, "left").withColumn(
+            "tables", F.col("single") + F.coalesce("more", F.lit(0))
+        ).drop("more")
+        contexts = kept(again(contexts, "context").withColumn(f"opening_{sweep}", opening("tables")), "contexts")
+        tables = words.agg(F.sum("single")).first()[0] or 0
+        tables += seated.agg(F.sum("tables")).first()[0] or 0
+        words = kept(again(words, "word").withColumn(f"parent_{sweep}", shared("tables", tables)), "words")
+        news.append(unseen(tables))
+        in_context.append(f"opening_{sweep}")
+        in_parent.append(f"parent_{sweep}")
+        seatings.append(seated.select("context", "word", "tables"))
+
+    at_tables = seatings[0]
+    for more in seatings[1:]:
+        at_tables = at_tables.union(more)
+    at_tables = at_tables.groupBy("context", "word").agg(F.sum("tables").alias("tables"))
+    # Summed over sweeps: what a cell's own tables give, and what comes from the shared restaurant.
+    own = F.when(F.col("n") > 0, sweeps * F.col("n") - discount * F.coalesce("tables", F.lit(sweeps))).otherwise(0.0)
+    passed = sum(F.coalesce(a, F.lit(STRENGTH)) * F.coalesce(b, F.lit(new)) for a, b, new in zip(in_context, in_parent, news))
+    scored = (
+        cells.join(at_tables, ["context", "word"], "left")
+        .select("context", "word", own.alias("own"))
+        .join(contexts.select("context", "customers", *in_context), "context", "left")
+        .join(words.select("word", "count", *in_parent), "word", "left")
+        .select(
+            "context",
+            "word",
+            F.coalesce("count", F.lit(0)).alias("count"),
+            F.log10((F.col("own") + passed) / (sweeps * (STRENGTH + F.coalesce("customers", F.lit(0))))).alias("score"),
+        )
     )
-    found = scored.groupBy("block").applyInArrow(_gather, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return found.withColumn("train_tokens", F.lit(int(totals[0]["customers"].sum())))
+    answers = asked.drop("n").join(scored, ["context", "word"]).select(F.col("block").alias("asker"), "place", "count", "score")
+    texts = counted.where("place is null").select("block", "ids", "lengths", "places")
+    found = texts.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(_sum_up(n, vocabulary), _SCORES)
+    return found.withColumn("train_tokens", F.lit(int(n)).cast("long"))
 
 
 def perplexity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,6 +73,18 @@ def test_word_frequencies_are_exact_and_the_model_beats_them(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_each_context_learns_for_itself(spark):
+    # Every word is followed by one of its own; there are more of them than a 16-bit hash can tell apart.
+    pairs = [f"a{i} b{i}" for i in range(100_000)]
+    rows = [(i, " ".join(pairs[i * 500 : i * 500 + 500] * 3)) for i in range(200)]
+    asked = [(1000 + i, " ".join(pairs[i::200])) for i in range(200)]
+    table = spark.createDataFrame(rows + asked, "doc_id long, text string").repartition(4)
+    got = score_texts(table, F.col("doc_id") < 1000).where("doc_id >= 1000").agg(F.sum("score"), F.sum("n_tokens")).first()
+    # Contexts have three customers at one table and the discount is 0.5; in the shared restaurant it is 0.95.
+    first, second = (1 + 0.5) / (1 + 3) * (1 - 0.95) / 200_000, (3 - 0.5) / (1 + 3)
+    assert got[0] / got[1] == pytest.approx(math.log10(first * second) / 2, rel=0.01)
+
+
 def test_recurring_lines_stay_in_one_document(spark):
     line = "Order 17 was sent to the customer on Monday by the early train from town"
     own = lambda i: f"only text{chr(97 + i)} has words{chr(97 + i)} like these{chr(97 + i)}"
