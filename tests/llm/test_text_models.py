@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from answerable.llm.language import Pieces, forward, learn_languages, predict_language, read_pieces
 from answerable.llm.neighbours import nearest
-from answerable.llm.perplexity import score_texts
+from answerable.llm.perplexity import _COUNTED, _count, score_texts
 from answerable.llm.templates import drop_recurring_lines
 from answerable.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -85,6 +85,13 @@ def test_each_context_learns_for_itself(spark):
     assert got[0] / got[1] == pytest.approx(math.log10(first * second) / 2, rel=0.01)
 
 
+def test_a_frequent_word_moves_as_few_cells(spark):
+    table = spark.createDataFrame([(i, "the " * 5000, True) for i in range(40)], "doc_id long, text string, taught boolean").coalesce(1)
+    cells = table.mapInArrow(_count, _COUNTED).where("place is not null").collect()
+    # The word after itself and after an end, and the end after the word.
+    assert sorted(r.n for r in cells) == [40, 40, 40 * 4999]
+
+
 def test_recurring_lines_stay_in_one_document(spark):
     line = "Order 17 was sent to the customer on Monday by the early train from town"
     own = lambda i: f"only text{chr(97 + i)} has words{chr(97 + i)} like these{chr(97 + i)}"
