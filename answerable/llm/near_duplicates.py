@@ -192,14 +192,9 @@ def _compare(similarity: float):
     return run
 
 
-def join_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """For each document: ``doc_id``, ``class_id`` and ``n_links``.
-
-    ``n_links`` counts the other documents with at least the given similarity, exact copies
-    included.  ``class_id`` is the smallest doc_id of all documents that such links connect.
-    A text without words, or null, is linked to nothing and is its own class, as is a
-    document without an id (its class_id is null).  Repeated rows are copies like any others.
-    """
+def _placed_rows(documents: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """For each document: ``doc_id``, ``print`` (a hash of its text), both of the first document of
+    its class as ``class_id`` and ``class_print``, and ``n_links``."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"), "text")
     signed = kept(texts.mapInArrow(_sign, "doc_id long, print long, class binary, keys array<binary>"), "signatures")
     known = signed.where("class is not null and doc_id is not null")
@@ -231,32 +226,52 @@ def join_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, r
     joined = components(compared.where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct())
     links = compared.groupBy("class").agg(F.sum("links").alias("links"))
     placed = (
-        classes.select("class", "doc_id", "copies")
+        classes.select("class", "doc_id", "print", "copies")
         .join(links, "class", "left")
         .join(joined.withColumnRenamed("node", "class"), "class", "left")
         .withColumn("component", F.coalesce("component", "class"))
     )
-    heads = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    heads = placed.groupBy("component").agg(F.min(F.struct("doc_id", "print")).alias("head"))
     placed = placed.join(heads, "component").select(
-        "class", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "class", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     return (
-        signed.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class")).alias("class"))
+        signed.select("doc_id", "print", F.when(F.col("doc_id").isNotNull(), F.col("class")).alias("class"))
         .join(placed, "class", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select(
+            "doc_id",
+            "print",
+            F.coalesce("head.doc_id", "doc_id").alias("class_id"),
+            F.coalesce("head.print", "print").alias("class_print"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
     )
 
 
+def join_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """For each document: ``doc_id``, ``class_id`` and ``n_links``.
+
+    ``n_links`` counts the other documents with at least the given similarity, exact copies
+    included.  ``class_id`` is the smallest doc_id of all documents that such links connect.
+    A text without words, or null, is linked to nothing and is its own class, as is a
+    document without an id (its class_id is null).  Repeated rows are copies like any others.
+    """
+    return _placed_rows(documents, similarity, recall).select("doc_id", "class_id", "n_links")
+
+
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates of one with a smaller doc_id; all columns stay.
 
-    Of rows that repeat a doc_id, one stays if the id does.  Rows without an id all stay."""
-    going = join_near_duplicates(documents).where("doc_id != class_id").select("doc_id").distinct()
-    left = documents.join(going, "doc_id", "left_anti").select(documents.columns)
-    # The join has brought equal ids together, so that counting them moves nothing.
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    row = F.struct(*[left[c] for c in left.columns]).alias("row")
-    return left.select(row, nth.alias("nth")).where("nth = 1 or row.doc_id is null").select("row.*")
+    Different texts with the same doc_id are documents of their own.  Of rows that repeat both,
+    one stays if the document does.  Rows without an id all stay."""
+    placed = _placed_rows(documents, SIMILARITY, RECALL)
+    going = placed.where("doc_id != class_id or print != class_print").select("doc_id", "print").distinct()
+    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
+    keyed = documents.select(row, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"))
+    left = keyed.join(going, ["doc_id", "print"], "left_anti")
+    # The join has brought equal rows together, so that counting them moves nothing.
+    nth = F.row_number().over(Window.partitionBy("doc_id", "print").orderBy("doc_id"))
+    return left.select("row", nth.alias("nth")).where("nth = 1 or row.doc_id is null").select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,3 +47,10 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(3, text), (3, text), (5, text.upper()), (7, "quite another text stands here alone"), (None, text), (8, None)]
     left = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=repr) == sorted([(3, text), rows[3], rows[4], rows[5]], key=repr)
+
+
+def test_different_texts_with_one_id_are_told_apart(spark):
+    first, other, third = "a b c d e f g h i j", "quite another text stands here alone", "and a third one that nobody else has"
+    rows = [(1, first), (2, first.upper()), (2, other), (2, third), (2, third)]
+    left = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == sorted([(1, first), (2, other), (2, third)])
