@@ -129,11 +129,12 @@ def fit_neural(examples: DataFrame, encoder, input_dim: int, hidden: tuple[int,
                seed: int = SEED) -> FittedModel:
     """Encode every example once, fit a perceptron on the train rows, score every split.
 
-    Vectors are standardised first: on the small numbers of a unit-length vector
-    plain gradient descent would hardly move in ``epochs`` passes.
+    ``encoder`` is a stage or a fitted pipeline that adds ``features``.  Vectors are
+    standardised first: on the small numbers of a unit-length vector plain gradient
+    descent would hardly move in ``epochs`` passes.
     """
     labelled = examples.withColumn("outcome", F.col("outcome").cast("double"))
-    keep = [c for c in examples.columns if c != encoder.getInputCol()]
+    keep = [c for c in examples.columns if c not in ("question", "vector")]
     encoded = stored(encoder.transform(labelled).select(*keep, "features"), "sentence-vectors")
     tail = Pipeline(stages=[
         StandardScaler(inputCol="features", outputCol="scaled", withMean=True),

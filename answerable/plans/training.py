@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from answerable import workspace
 from answerable.functions.cleaning import clean_html
-from answerable.operators import models, splitting
+from answerable.operators import encoders, models, splitting
 from answerable.operators.snapshots import encode_label, lacks_marker
 from answerable.plans.common import stop_words, training_examples
 from answerable.plans.examples import prepare_training_splits_job
@@ -156,6 +156,40 @@ def train_on_hashed_embeddings(spark: SparkSession, tables_dir: str) -> DataFram
     return metrics.select("model", "split", "n", "accuracy")
 
 
+def fit_latent_encoder_job(spark: SparkSession, tables_dir: str, examples: DataFrame, encoder_path: str) -> bool:
+    """Learn the latent text encoder from the train rows and save it; False when there are none."""
+    if examples.where(F.col("split") == "train").isEmpty():
+        return False
+    counted = models.count_terms(examples, stop_words(spark, tables_dir))
+    store.save_model(encoders.fit_latent_encoder(counted), encoder_path)
+    return True
+
+
+def latent_text_vectors(spark: SparkSession, tables_dir: str, encoder_path: str | None = None) -> DataFrame:
+    """Every split example as the saved latent encoder, loaded back, encodes its raw text."""
+    from pyspark.ml.functions import vector_to_array
+
+    path = encoder_path or workspace.new_location(spark, "latent-encoder")
+    examples = training_examples(spark, tables_dir)
+    if not fit_latent_encoder_job(spark, tables_dir, examples, path):
+        return spark.createDataFrame([], "question_id BIGINT, split STRING, embedding ARRAY<DOUBLE>")
+    encoded = store.load_model(path).transform(examples)
+    return encoded.select("question_id", "split", vector_to_array("features").alias("embedding"))
+
+
+def train_on_latent_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy per split of the perceptron on latent text vectors, the learned stand-in for a sentence encoder."""
+    encoder_path = workspace.new_location(spark, "latent-encoder")
+    examples = training_examples(spark, tables_dir)
+    if not fit_latent_encoder_job(spark, tables_dir, examples, encoder_path):
+        return spark.createDataFrame([], "model STRING, split STRING, n BIGINT, accuracy DOUBLE")
+    fitted = models.fit_neural(examples, store.load_model(encoder_path), encoders.LATENT_DIM)
+    store.save_model(fitted.model, workspace.new_location(spark, "model-dl-latent"))
+    metrics_path = workspace.new_location(spark, "metrics")
+    store.write_metrics(_metrics_frame(fitted, "dl_latent"), metrics_path)
+    return store.read_metrics(spark, metrics_path).select("model", "split", "n", "accuracy")
+
+
 def daily_examples(items: DataFrame, tag: str = "machine-learning", site: str = "stackoverflow") -> DataFrame:
     """Labelled examples of each day's crawl items (run_date, question_id, question, outcome).
 
