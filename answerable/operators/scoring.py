@@ -67,11 +67,15 @@ def model_weights(weights: DataFrame, model: StoredModel) -> Column:
     return F.split(F.lit(",".join(map(repr, dense))), ",").cast("array<double>")
 
 
+def weight_of(tokens: Column | str, weights: Column, num_features: int) -> Column:
+    """Sum over tokens of the weight of each token's bucket."""
+    buckets = token_buckets(tokens, num_features)
+    return F.coalesce(F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.get(weights, b)), F.lit(0.0))
+
+
 def margin_of(tokens: Column | str, weights: Column, model: StoredModel) -> Column:
     """intercept + sum over tokens of the weight of each token's bucket."""
-    buckets = token_buckets(tokens, model.num_features)
-    summed = F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.get(weights, b))
-    return F.lit(model.intercept) + F.coalesce(summed, F.lit(0.0))
+    return F.lit(model.intercept) + weight_of(tokens, weights, model.num_features)
 
 
 def score_tokens(df: DataFrame, weights: DataFrame, model: StoredModel,
