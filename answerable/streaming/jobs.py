@@ -16,7 +16,7 @@ For very large inputs run these with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerable.functions.times import utc_date
@@ -43,6 +43,8 @@ REPLY_SCHEMA = (
     "request_id BIGINT, client_id STRING, received_at TIMESTAMP, probability DOUBLE, prediction DOUBLE, reply STRING"
 )
 
+SESSION_GAP_MINUTES = 30
+
 
 def _stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(tables.SCHEMAS[table])
@@ -190,6 +192,50 @@ def request_volume_by_hour(spark: SparkSession, source_dir: str, table_path: str
     )
 
 
+SLOT_SCHEMA = "client_id STRING, slot TIMESTAMP, first TIMESTAMP, last TIMESTAMP, requests BIGINT, invalid BIGINT"
+SESSION_SCHEMA = "client_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests BIGINT, invalid BIGINT"
+
+
+def client_sessions(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Sessions of each caller: requests that follow each other in less than half an hour, however late they land.
+
+    Requests in one half-hour slot always belong together, so the stream keeps one row per caller
+    and slot, and no caller holds more than 48 rows a day.  After each batch the sessions of the
+    callers it touched are put together anew from their slots and replace the earlier ones.
+    """
+    requests = _stream(spark, source_dir, "predict_requests", files_per_batch).dropDuplicates(["request_id"])
+    slots = with_request_parts(requests).groupBy(
+        "client_id", F.window("received_at", f"{SESSION_GAP_MINUTES} minutes").start.alias("slot")
+    ).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"),
+        F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("valid")).alias("invalid"),
+    )
+    slots_path, sessions_path = f"{table_path}/slots", f"{table_path}/sessions"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch_writer(slots_path)(batch, batch_id)
+        log = read_changelog(session, slots_path, SLOT_SCHEMA)
+        touched = log.where(F.col("_batch") == batch_id).select("client_id").distinct()
+        known = latest_rows(log.join(touched, "client_id", "left_semi"), ["client_id", "slot"])
+        batch_writer(sessions_path)(sessions_of(known), batch_id)
+
+    run_available(slots.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return latest_group(read_changelog(spark, sessions_path, SESSION_SCHEMA), ["client_id"])
+
+
+def sessions_of(slots: DataFrame) -> DataFrame:
+    """Join each caller's neighbouring slots whose requests are less than the session gap apart."""
+    in_order = Window.partitionBy("client_id").orderBy("slot")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) >= SESSION_GAP_MINUTES * 60_000_000
+    begins = slots.withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
+    return begins.withColumn("session", F.sum("begins").over(in_order)).groupBy("client_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("requests").alias("requests"), F.sum("invalid").alias("invalid"),
+    ).drop("session")
+
+
 def prediction_rate_by_day(spark: SparkSession, source_dir: str, tables_dir: str, table_path: str,
                            checkpoint: str, model_id: int = 41002, files_per_batch: int | None = None) -> DataFrame:
     """Daily scored requests, positives and positive rate of the served model."""

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from answerable.plans import crawl, posts, reports
+from answerable.plans import crawl, history, posts, reports
 
 TABLES = ("posts", "api_pages", "predict_requests", "post_vectors", "stop_words", "models", "model_weights")
 
@@ -29,6 +29,8 @@ CASES = [
     (posts.filter_by_site, posts.FILTER_BY_SITE_SQL),
     (posts.daily_top_active_questions, posts.DAILY_TOP_ACTIVE_QUESTIONS_SQL),
     (reports.tag_answer_rate_by_month, reports.TAG_ANSWER_RATE_BY_MONTH_SQL),
+    (history.time_to_answer, history.TIME_TO_ANSWER_SQL),
+    (history.question_history, history.QUESTION_HISTORY_SQL),
 ]
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs against their batch counterparts, across a stop and restart."""
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from answerable.operators import models
 from answerable.plans import scoring
 from answerable.plans.common import stop_words, training_examples
 from answerable.sources import store
+from answerable.sources.requests import parse_requests
 from answerable.sources.tables import SCHEMAS, read_table
 from answerable.streaming import jobs
 from answerable.streaming.changelog import run_available
@@ -56,3 +58,37 @@ def test_running_stream_keeps_the_weights_it_started_with(spark, scratch):
     run_available(scored.writeStream.foreachBatch(collect_then_change_weights), scratch + "/cp")
     assert len(batches) == 2 and sorted(batches[0] + batches[1]) == want
     assert sorted(map(tuple, scoring.score_requests(requests, spark, scratch).collect())) != want
+
+
+def _plain_sessions(requests):
+    """Sessions by a loop over each caller's requests."""
+    sessions = []
+    for client in {r.client_id for r in requests}:
+        end = None
+        for r in sorted((r for r in requests if r.client_id == client), key=lambda r: r.received_at):
+            if end is None or r.received_at - end >= timedelta(minutes=30):
+                sessions.append([client, r.received_at, None, 0, 0])
+            end = r.received_at
+            sessions[-1][2:] = end, sessions[-1][3] + 1, sessions[-1][4] + (not r.valid)
+    return sorted(map(tuple, sessions))
+
+
+def test_sessions_with_late_rows_equal_a_plain_loop(spark, scratch):
+    # Requests made up for the test: a gap of exactly half an hour, a late row that joins two sessions, repeats.
+    start = datetime(2020, 4, 1, 23, 10)
+    rows = [(i, "a", start + timedelta(minutes=m), start, '{"data": "x"}') for i, m in enumerate([0, 20, 50, 79, 120, 145, 200])]
+    rows += [(100 + i, "b", start + timedelta(seconds=40 * i), start, "broken") for i in range(120)]
+    late = [(50, "a", start + timedelta(minutes=99), start, None), (51, "c", start, start, "{}"), rows[0], rows[100]]
+    schema = SCHEMAS["predict_requests"]
+
+    def run():
+        table = jobs.client_sessions(spark, scratch + "/landing/*", scratch + "/table", scratch + "/cp", 1)
+        return sorted(tuple(r) for r in table.select("client_id", "session_start", "session_end", "requests", "invalid").collect())
+
+    landed = []
+    for part, chunk in enumerate([rows[::2], rows[1::2], late]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{scratch}/landing/part-{part}")
+        landed += chunk
+        parsed = parse_requests(spark.createDataFrame(landed, schema)).collect()
+        assert run() == _plain_sessions(parsed)
+    assert run() == _plain_sessions(parsed)
