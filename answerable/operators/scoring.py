@@ -82,13 +82,16 @@ def score_tokens(df: DataFrame, weights: DataFrame, model: StoredModel,
                  tokens_col: str = "token_features") -> DataFrame:
     """Add margin, probability and prediction (1.0 above the threshold, else 0.0)."""
     scored = df.withColumn("margin", margin_of(tokens_col, model_weights(weights, model), model))
-    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
-    return scored.withColumn("probability", probability).withColumn(
+    return scored.withColumn("probability", probability_of(F.col("margin"))).withColumn(
         "prediction",
         F.when(F.col("probability") > F.lit(model.threshold), F.lit(1.0)).otherwise(F.lit(0.0)),
     )
 
 
+def probability_of(margin: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def correct(label: str = "outcome", prediction: str = "prediction") -> Column:
     return (F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double")
 

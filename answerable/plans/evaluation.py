@@ -1,18 +1,20 @@
-"""Jobs that decide on retraining: penalties, backtests, stale labels, stability of the splits."""
+"""Jobs that judge models: penalties, backtests, stale labels, stable splits, intervals, calibration."""
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerable import workspace
 from answerable.functions.times import utc_date
-from answerable.operators import models, splitting
+from answerable.operators import calibration, intervals, models, scoring, splitting
 from answerable.operators.scoring import accuracy_by_split
 from answerable.operators.snapshots import build_examples, newest_snapshots, select_training_questions
-from answerable.plans.common import current_questions, posts, stop_words, training_examples
+from answerable.plans.common import current_questions, posts, stop_words, training_examples, with_tokens
+from answerable.plans.scoring import predict_with_weights
 from answerable.plans.training import daily_examples
 from answerable.sources import pages as page_source
 from answerable.sources import store
@@ -130,3 +132,50 @@ def split_stability_across_days(spark: SparkSession, tables_dir: str) -> DataFra
         "run_date", "previous_date", "questions", "shared", "kept",
         F.when(F.col("shared") > 0, F.col("kept") / F.col("shared")).alias("kept_share"),
     )
+
+
+def accuracy_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each stored model and split: rows, accuracy and its 95% bootstrap interval.
+
+    Every example is tokenised once and judged by all models in one pass.
+    """
+    headers, weights = read_table(spark, tables_dir, "models"), read_table(spark, tables_dir, "model_weights")
+    verdicts = []
+    for row in headers.select("model_id").distinct().collect():
+        model = scoring.stored_model(headers, row.model_id)
+        margin = scoring.margin_of("token_features", scoring.model_weights(weights, model), model)
+        positive = scoring.probability_of(margin) > model.threshold
+        right = positive == (F.col("outcome") == 1)
+        verdicts.append(F.struct(F.lit(model.model_id).cast("long").alias("model_id"), right.alias("right")))
+    if not verdicts:
+        schema = "model_id BIGINT, split STRING, n BIGINT, accuracy DOUBLE, low DOUBLE, high DOUBLE"
+        return spark.createDataFrame([], schema)
+    tokens = with_tokens(training_examples(spark, tables_dir), spark, tables_dir)
+    judged = tokens.select("split", F.inline(F.array(*verdicts)))
+    return intervals.accuracy_intervals(judged, ["model_id", "split"])
+
+
+def calibrated_probabilities(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                             metrics_path: str | None = None) -> DataFrame:
+    """The stored model's probabilities, and what they become when fitted to the validation outcomes.
+
+    Saves the calibration and writes the squared error on the test rows before and after it.
+    """
+    model_path = model_path or workspace.new_location(spark, "calibration")
+    predicted = predict_with_weights(spark, tables_dir).select(
+        "question_id", "split", "outcome", F.round("probability", calibration.DECIMALS).alias("probability")
+    )
+    scored = workspace.stored(predicted, "probabilities")
+    validated = scored.where(F.col("split") == "val")
+    if validated.isEmpty():
+        calibrated = scored.withColumn("calibrated", F.col("probability"))
+    else:
+        store.save_model(PipelineModel(stages=[calibration.fit_calibration(validated)]), model_path)
+        calibrated = store.load_model(model_path).transform(scored)
+    test = calibrated.where(F.col("split") == "test")
+    errors = [
+        calibration.squared_error(test, column).withColumn("probability", F.lit(column))
+        for column in ("probability", "calibrated")
+    ]
+    store.write_table(errors[0].unionByName(errors[1]), metrics_path or workspace.new_location(spark, "calibration-metrics"))
+    return calibrated

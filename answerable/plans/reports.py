@@ -1,12 +1,14 @@
-"""Operational reports over the landed tables: callers, label balance over time, model drift."""
+"""Operational reports over the landed tables: callers, labels over time, model drift, tags, daily counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerable import workspace
 from answerable.functions.times import utc_date
-from answerable.plans.common import current_questions
+from answerable.operators.associations import tag_rules
+from answerable.plans.common import current_questions, posts
 from answerable.plans.scoring import DEFAULT_MODEL_ID, score_request_batch
 from answerable.sources import requests as request_source
 from answerable.sources.tables import read_table
@@ -53,6 +55,45 @@ def model_drift_by_week(spark: SparkSession, tables_dir: str, model_id: int = DE
     )
 
 
+def tag_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tags of current questions imply another one, and how surely."""
+    return tag_rules(current_questions(spark, tables_dir))
+
+
+# Theta sketches keep the smallest 2**15 hashes: 0.6% standard error, at most 256 KB, exact for smaller days.
+SKETCH_SIZE = 15
+DAILY_SKETCHES = "questions BINARY, day DATE"
+
+
+def write_daily_sketches(snapshots: DataFrame, path: str) -> None:
+    """Store one summary of the questions landed on each day of ``snapshots``, replacing only those days."""
+    daily = snapshots.groupBy(utc_date("ingested_at").alias("day")).agg(
+        F.theta_sketch_agg("question_id", SKETCH_SIZE).alias("questions")
+    )
+    # Few small rows: one task writes them all.
+    daily.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def questions_per_span(spark: SparkSession, path: str, *spans: str) -> DataFrame:
+    """Estimated distinct questions per ``day``, ``month`` or other span, merged from the daily summaries alone."""
+    daily = spark.read.schema(DAILY_SKETCHES).parquet(path)
+    starts = F.array(*[
+        F.struct(F.lit(span).alias("span"), (F.col("day") if span == "day" else F.trunc("day", span)).alias("start"))
+        for span in spans
+    ])
+    merged = F.theta_union_agg("questions", SKETCH_SIZE)
+    return daily.select("questions", F.inline(starts)).groupBy("span", "start").agg(
+        F.theta_sketch_estimate(merged).cast("double").alias("questions")
+    )
+
+
+def daily_question_sketches(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct questions landed per day and month, from summaries of single days."""
+    path = path or workspace.new_location(spark, "daily-sketches")
+    write_daily_sketches(posts(spark, tables_dir), path)
+    return questions_per_span(spark, path, "day", "month")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 TAG_ANSWER_RATE_BY_MONTH_SQL = """
 WITH snaps AS (

@@ -95,7 +95,7 @@ def score_with_models_of(requests: DataFrame, words: list[str], root: str) -> Da
     needed = sorted(r.model_date for r in tokens.select("model_date").distinct().dropna().collect())
     scored = tokens.join(F.broadcast(served_weights(spark, root, needed)), "model_date", "left")
     margin = F.col("intercept") + scoring.weight_of("token_features", F.col("weights"), features.NUM_FEATURES)
-    scored = scored.withColumn("probability", 1 / (1 + F.exp(-margin)))
+    scored = scored.withColumn("probability", scoring.probability_of(margin))
     prediction = F.when(F.col("probability") > 0.5, 1.0).when(F.col("probability").isNotNull(), 0.0)
     return scored.withColumn("prediction", prediction).select(
         *columns, "model_date", "probability", "prediction",
