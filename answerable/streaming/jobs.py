@@ -16,6 +16,8 @@ For very large inputs run these with the RocksDB state store provider.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from answerable.plans.scoring import score_requests
 from answerable.sources import pages as page_source
 from answerable.sources import tables
 from answerable.sources.requests import with_request_parts
-from answerable.streaming.changelog import batch_writer, latest_group, latest_rows, read_changelog, run_available
+from answerable.streaming.changelog import batch_writer, compact, latest_group, latest_rows, read_changelog, run_available
 
 CURRENT_SCHEMA = (
     "question_id BIGINT, snapshot_id BIGINT, site STRING, title STRING, body STRING, tags ARRAY<STRING>, "
@@ -43,6 +45,10 @@ REPLY_SCHEMA = (
     "request_id BIGINT, client_id STRING, received_at TIMESTAMP, probability DOUBLE, prediction DOUBLE, reply STRING"
 )
 
+VOLUME_SCHEMA = "window_start TIMESTAMP, client_id STRING, requests BIGINT, invalid BIGINT"
+
+RATE_SCHEMA = "day DATE, scored BIGINT, positives BIGINT"
+
 SESSION_GAP_MINUTES = 30
 
 
@@ -145,14 +151,17 @@ def score_request_stream(spark: SparkSession, source_dir: str, tables_dir: str,
     """Score requests as they reach the log; each request id is answered once.
 
     The stored model (header and weight row) and stop words are read when the
-    stream starts; request ids already answered are kept in state, and the
-    file sink appends replies exactly once across restarts.
+    stream starts; request ids already answered are kept in state, and a batch
+    that is replayed after a restart replaces its replies.
     """
     requests = _stream(spark, source_dir, "predict_requests", files_per_batch).dropDuplicates(["request_id"])
     replies = score_requests(requests, spark, tables_dir, model_id)
-    run_available(replies.writeStream.format("parquet").option("path", replies_path).outputMode("append"),
-                  checkpoint)
-    return spark.read.schema(REPLY_SCHEMA).parquet(replies_path)
+    run_available(replies.writeStream.outputMode("append").foreachBatch(batch_writer(replies_path)), checkpoint)
+    return reply_table(spark, replies_path)
+
+
+def reply_table(spark: SparkSession, replies_path: str) -> DataFrame:
+    return latest_rows(read_changelog(spark, replies_path, REPLY_SCHEMA), ["request_id"])
 
 
 def score_request_stream_with_model(spark: SparkSession, source_dir: str, model_path: str, replies_path: str,
@@ -186,7 +195,11 @@ def request_volume_by_hour(spark: SparkSession, source_dir: str, table_path: str
         F.count(F.when(~F.col("valid"), F.lit(1))).alias("invalid"),
     )
     run_available(per_client.writeStream.outputMode("update").foreachBatch(batch_writer(table_path)), checkpoint)
-    log = read_changelog(spark, table_path, "window_start TIMESTAMP, client_id STRING, requests BIGINT, invalid BIGINT")
+    return hourly_volume_table(spark, table_path)
+
+
+def hourly_volume_table(spark: SparkSession, table_path: str) -> DataFrame:
+    log = read_changelog(spark, table_path, VOLUME_SCHEMA)
     return latest_rows(log, ["window_start", "client_id"]).groupBy("window_start").agg(
         F.sum("requests").alias("requests"), F.sum("invalid").alias("invalid"), F.count("client_id").alias("clients")
     )
@@ -246,7 +259,54 @@ def prediction_rate_by_day(spark: SparkSession, source_dir: str, tables_dir: str
         F.count(F.when(F.col("prediction") == 1.0, F.lit(1))).alias("positives"),
     )
     run_available(daily.writeStream.outputMode("update").foreachBatch(batch_writer(table_path)), checkpoint)
-    log = read_changelog(spark, table_path, "day DATE, scored BIGINT, positives BIGINT")
-    latest = latest_rows(log, ["day"])
+    return daily_rate_table(spark, table_path)
+
+
+def daily_rate_table(spark: SparkSession, table_path: str) -> DataFrame:
+    latest = latest_rows(read_changelog(spark, table_path, RATE_SCHEMA), ["day"])
     return latest.select("day", "scored", "positives",
                          (F.col("positives") / F.col("scored")).cast("double").alias("positive_rate"))
+
+
+# Compaction --------------------------------------------------------------------------------
+
+# Per job: the schema of its log, what a key's newest batch replaces (its one row or all its rows), and the key.
+KEYED_TABLES = {
+    "merge_snapshots_stream": (CURRENT_SCHEMA, latest_rows, ["question_id"]),
+    "ingest_pages_stream": (ITEM_SCHEMA, latest_group, ["run_id", "page"]),
+    "score_request_stream": (REPLY_SCHEMA, latest_rows, ["request_id"]),
+    "request_volume_by_hour": (VOLUME_SCHEMA, latest_rows, ["window_start", "client_id"]),
+    "prediction_rate_by_day": (RATE_SCHEMA, latest_rows, ["day"]),
+}
+
+
+def compact_table(spark: SparkSession, job: str, table_path: str) -> None:
+    """Fold the log that a stopped stream job has left into its current rows; the job goes on from its checkpoint."""
+    schema, newest, keys = KEYED_TABLES[job]
+    compact(spark, table_path, schema, lambda log: newest(log, keys))
+
+
+def table_overview(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """What the streams' tables hold now, one row for each of theirs: job, row_key, version_at and total.
+
+    ``paths`` maps jobs of :data:`KEYED_TABLES` to their table folders.
+    """
+    hour_of_day = F.floor(F.pmod(F.unix_seconds("window_start"), F.lit(86_400)) / 3600).cast("string")
+    hour = F.concat(utc_date("window_start").cast("string"), F.lit("T"), F.lpad(hour_of_day, 2, "0"))
+    rows = {
+        "merge_snapshots_stream": (current_questions_table, F.col("question_id"), "snapshot_at", "snapshots"),
+        "ingest_pages_stream": (item_table, F.concat_ws(":", "run_id", "page", "position"), "fetched_at", None),
+        "score_request_stream": (reply_table, F.col("request_id"), "received_at", None),
+        "request_volume_by_hour": (hourly_volume_table, hour, None, "requests"),
+        "prediction_rate_by_day": (daily_rate_table, F.col("day"), None, "scored"),
+    }
+
+    def overview(job: str) -> DataFrame:
+        table, key, version_at, total = rows[job]
+        return table(spark, paths[job]).select(
+            F.lit(job).alias("job"), key.cast("string").alias("row_key"),
+            (F.col(version_at) if version_at else F.lit(None).cast("timestamp")).alias("version_at"),
+            (F.col(total) if total else F.lit(None)).cast("long").alias("total"),
+        )
+
+    return reduce(DataFrame.unionByName, [overview(job) for job in paths])
