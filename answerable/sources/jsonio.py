@@ -22,18 +22,23 @@ def trimmed(c: Column | str) -> Column:
     return strip_whitespace(F.col(c) if isinstance(c, str) else c)
 
 
-def is_one_object(text: Column) -> Column:
-    """True when ``text`` (already trimmed) is exactly one JSON object.
+def parse_sealed(text: Column, fields: str) -> Column:
+    """Parse ``text`` once, as the first of two objects in an array; :func:`whole_object` takes it out.
 
-    Spark's parser stops after the first complete value, so the text is parsed
-    twice, wrapped as an array and as a field: two objects back to back or
-    trailing text make one of them invalid, even text that closes a wrapper
-    itself.  Single quotes and NaN are not JSON.
+    Spark's parser stops after the first complete value and would accept anything behind
+    it.  The second object holds a digest of the text, so the text can neither bring it
+    along nor end the array before it.  Keys outside ``fields`` are skipped, repeated ones too.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", STRICT)
-    nested = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", STRICT)
-    one_object = (F.size(wrapped) == F.lit(1)) & F.schema_of_variant(wrapped[0]).startswith("OBJECT")
-    return F.coalesce(one_object & nested["v"].isNotNull() & text.endswith("}"), F.lit(False))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), F.md5(text), F.lit('"}]'))
+    return F.from_json(sealed, f"array<struct<{fields}, _seal string>>", STRICT)
+
+
+def whole_object(parsed: Column, digest: Column) -> Column:
+    """The fields of the text that :func:`parse_sealed` read, null unless it is exactly one JSON object.
+
+    ``digest`` is the text's MD5.
+    """
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == digest), F.get(parsed, 0))
 
 
 def computed_once(df: DataFrame, keep: Iterable[str], *values: Column) -> DataFrame:
@@ -60,6 +65,12 @@ def typed_long(v: Column) -> Column:
     return F.when(variant_type(v).isin(*INTEGER_TYPES), F.variant_get(v, "$", "bigint"))
 
 
+def typed_number(v: Column) -> Column:
+    """The number held by a variant, whole or not, null for any other JSON type."""
+    number = variant_type(v).isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | variant_type(v).startswith("DECIMAL")
+    return F.when(number, F.variant_get(v, "$", "double"))
+
+
 def typed_boolean(v: Column) -> Column:
     """The boolean held by a variant, null for any other JSON type."""
     return F.when(variant_type(v) == F.lit("BOOLEAN"), F.variant_get(v, "$", "boolean"))

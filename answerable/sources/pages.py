@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from answerable.sources.jsonio import (
     computed_once,
     field,
-    is_one_object,
+    parse_sealed,
     trimmed,
     typed_boolean,
     typed_long,
+    typed_number,
     typed_string,
     typed_string_array,
+    whole_object,
 )
 
 MAX_PAGES = 3
@@ -47,13 +49,13 @@ def parse_landings(pages: DataFrame) -> DataFrame:
     parsed = computed_once(
         text, LANDING_COLUMNS,
         (F.col("_text").isNull() | (F.col("_text") == F.lit(""))).alias("_blank"),
-        is_one_object(F.col("_text")).alias("_object"),
-        F.from_json("_text", RESPONSE_SCHEMA).alias("_parsed"),
-    )
+        F.md5("_text").alias("_digest"),
+        parse_sealed(F.col("_text"), RESPONSE_SCHEMA).alias("_sealed"),
+    ).withColumn("_parsed", whole_object(F.col("_sealed"), F.col("_digest")))
     reason = (
         F.when(F.col("http_status") != F.lit(200), F.lit("http_status"))
         .when(F.col("_blank"), F.lit("empty"))
-        .when(~F.col("_object"), F.lit("malformed"))
+        .when(F.col("_parsed").isNull(), F.lit("malformed"))
         .when(F.col("_parsed.items").isNull(), F.lit("no_items"))
     )
     flagged = parsed.select(*LANDING_COLUMNS, reason.alias("reason"), "_parsed")
@@ -63,7 +65,7 @@ def parse_landings(pages: DataFrame) -> DataFrame:
         "reason",
         F.when(usable, F.col("_parsed.items")).alias("items"),
         F.when(usable, typed_boolean(F.col("_parsed.has_more"))).alias("has_more"),
-        F.when(usable, typed_long(F.col("_parsed.quota_remaining"))).alias("quota_remaining"),
+        F.when(usable, typed_number(F.col("_parsed.quota_remaining"))).alias("quota_remaining"),
     )
 
 

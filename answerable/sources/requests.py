@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerable.sources.jsonio import computed_once, is_one_object, trimmed, variant_type
+from answerable.sources.jsonio import computed_once, parse_sealed, trimmed, variant_type, whole_object
 
 REQUEST_COLUMNS = ("request_id", "client_id", "received_at")
 
@@ -26,13 +26,14 @@ def with_request_parts(requests: DataFrame) -> DataFrame:
     parsed = computed_once(
         text, cols,
         (F.col("_text").isNull() | (F.col("_text") == F.lit(""))).alias("_blank"),
-        is_one_object(F.col("_text")).alias("_object"),
-        F.from_json("_text", "data variant")["data"].alias("_data"),
+        F.md5("_text").alias("_digest"),
+        parse_sealed(F.col("_text"), "data variant").alias("_sealed"),
     )
-    typed = parsed.select(*cols, "_blank", "_object", "_data", variant_type(F.col("_data")).alias("_type"))
+    whole = parsed.select(*cols, "_blank", whole_object(F.col("_sealed"), F.col("_digest")).alias("_object"))
+    typed = whole.select("*", F.col("_object.data").alias("_data"), variant_type(F.col("_object.data")).alias("_type"))
     reason = (
         F.when(F.col("_blank"), F.lit("missing"))
-        .when(~F.col("_object"), F.lit("malformed"))
+        .when(F.col("_object").isNull(), F.lit("malformed"))
         .when(F.col("_data").isNull() | F.is_variant_null(F.col("_data")), F.lit("no_data"))
         .when(F.col("_type") != F.lit("STRING"), F.lit("not_text"))
     )
