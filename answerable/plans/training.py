@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerable import workspace
 from answerable.functions.cleaning import clean_html
-from answerable.operators import encoders, models, splitting
+from answerable.operators import encoders, minibatches, models, splitting
 from answerable.operators.snapshots import encode_label, lacks_marker
+from answerable.operators.stages import ArrayToVector
 from answerable.plans.common import stop_words, training_examples
 from answerable.plans.examples import prepare_training_splits_job
 from answerable.plans.scoring import score_requests_with_model
@@ -138,6 +141,35 @@ def train_sentence_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics.select("model", "split", "n", "accuracy")
 
 
+def train_in_minibatches_job(examples: DataFrame, encoder, model_path: str, metrics_path: str,
+                             name: str = "dl_minibatch") -> list[minibatches.Epoch]:
+    """Encode and standardise every example, train in mini-batches, save the whole pipeline and write its metrics."""
+    labelled = examples.withColumn("outcome", F.col("outcome").cast("double"))
+    encoded = workspace.stored(
+        encoder.transform(labelled).select("question_id", "split", "outcome", "features"), "sentence-vectors"
+    )
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(encoded.where("split = 'train'"))
+    scaled = scaler.transform(encoded)
+    model, log = minibatches.train_in_minibatches(scaled)
+    store.save_model(PipelineModel(stages=[encoder, scaler, model]), model_path)
+    store.write_metrics(models.split_metrics(model.transform(scaled), name), metrics_path)
+    return log
+
+
+def train_neural_in_minibatches(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                                metrics_path: str | None = None) -> DataFrame:
+    """One row per epoch of the neural classifier on encoder vectors, trained in batches of 32."""
+    examples = workspace.stored(_vector_examples(spark, tables_dir), "vector-examples")
+    log = []
+    if not examples.where("split = 'train'").isEmpty():
+        log = train_in_minibatches_job(
+            examples, ArrayToVector(inputCol="vector", outputCol="features"),
+            model_path or workspace.new_location(spark, "model-dl"), metrics_path or workspace.new_location(spark, "metrics"),
+        )
+    rows = [(e.epoch, e.n, e.batches, e.loss, e.val_accuracy) for e in log]
+    return spark.createDataFrame(rows, "epoch INT, n BIGINT, batches BIGINT, loss DOUBLE, val_accuracy DOUBLE")
+
+
 def train_on_hashed_embeddings_job(spark: SparkSession, examples: DataFrame, model_path: str,
                                    metrics_path: str, name: str = "dl_hashed") -> DataFrame:
     """Fit the perceptron on the default hashed encoder; save it and write metrics keyed by model."""
