@@ -31,6 +31,7 @@ from answerable.llm.words import BLOCK_BYTES, blocks, hash_runs, text_bytes
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+END_OF_TEXT = "<|endoftext|>"
 # Pieces that one task packs: enough that its last, partly filled sequences do not count.
 PIECES_PER_TASK = 50_000
 
@@ -51,15 +52,17 @@ class Encoder:
 
     Text is cut before single spaces between visible characters, where no token
     can reach across.  Each distinct stretch is tokenised once and its ids are
-    remembered, up to ``remembered`` stretches; then the memory starts anew.
+    remembered, up to ``remembered`` stretches; then the memory starts anew.  The
+    end-of-text mark inside a text is one token, with the id after the last rank.
     """
 
     def __init__(self, ranks: dict[bytes, int], remembered: int = 1_000_000):
         import tiktoken
 
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
+        special = {END_OF_TEXT: max(ranks.values()) + 1}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.token_bytes = np.zeros(max(ranks.values()) + 2, np.int64)
+        for token, rank in [*ranks.items(), *((text.encode(), rank) for text, rank in special.items())]:
             self.token_bytes[rank] = len(token)
         self.remembered = remembered
         self._forget()
@@ -97,8 +100,8 @@ class Encoder:
     def _learn(self, data, hashes, places, starts, ends, opens) -> None:
         raw = data.tobytes()
         text = lambda chosen: [raw[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
-        first = [self.encoding.encode_to_numpy(x.decode(), disallowed_special=()) for x in text(opens)]
-        joined = self.encoding.encode_to_numpy(b"".join(text(~opens)).decode(), disallowed_special=())
+        first = [self.encoding.encode_to_numpy(x.decode(), allowed_special="all") for x in text(opens)]
+        joined = self.encoding.encode_to_numpy(b"".join(text(~opens)).decode(), allowed_special="all")
         reach = np.searchsorted(np.cumsum(self.token_bytes[joined]), np.cumsum((ends - starts)[~opens])) + 1
         counts, begins = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
         counts[opens] = [len(x) for x in first]

@@ -12,7 +12,7 @@ VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 
 
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark):
-    texts = ["", None, " a  b\n\n c", "é à 　 b c", "it's  ok 12 ab3 !?", "word " * 900, "x" * 3000, "\n", "a b "] + ["the same text"] * 40
+    texts = ["", None, " a  b\n\n c", "é à 　 b c", "it's  ok 12 ab3 !?", "word " * 900, "x" * 3000, "\n", "a b ", "a<|endoftext|>b <|endoftext|> <|endoftext|><|endoftext|> c"] + ["the same text"] * 40
     rows = [(i, t, "extra") for i, t in enumerate(texts)] + [(None, "no id", "extra")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, piece string").repartition(3)
     got = pack_documents(documents, VOCABULARY, capacity=256, pieces_per_task=20).collect()
