@@ -1,11 +1,12 @@
 """Join documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Candidates come from a forest of prefix tries over MinHash signatures.  Each trie
-sorts documents by a few hash minima in a row.  Documents that share the longest
-prefix are grouped first; then the prefix is shortened for one document of each
-group, step by step, until two documents at the threshold meet in some trie with
-the wanted probability.  Groups that meet anywhere are joined, and within them
-every pair is compared exactly by its common shingles.
+sorts documents by a few hash minima in a row, so that those which share a prefix of
+any length stand together, and one sort links each to its neighbour for all lengths.
+The prefix that counts starts at its longest and is shortened until it misses too few
+pairs to matter, at most until two documents at the threshold meet in some trie with
+the wanted probability.  Groups that meet anywhere are joined, and within them every
+pair is compared exactly by its common shingles.
 
 Documents with the same shingle set are one class from the start, so any number
 of copies costs no more than one.  Large groups are compared in square tiles.
@@ -13,11 +14,11 @@ of copies costs no more than one.  Large groups are compared in square tiles.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,27 +100,96 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def prefix_lengths(similarity: float, recall: float, tries: int = TRIES, depth: int = DEPTH) -> list[int]:
-    """The prefixes to try, from the longest down to the first that reaches the recall at the threshold."""
-    enough = next((d for d in range(depth, 1, -1) if 1 - (1 - similarity**d) ** tries >= recall), 1)
-    return sorted({depth, math.ceil((depth + enough) / 2), enough}, reverse=True)
+def shortest_prefix(similarity: float, recall: float, tries: int = TRIES, depth: int = DEPTH) -> int:
+    """The longest prefix with which pairs at the threshold meet as often as wanted."""
+    return next((d for d in range(depth, 1, -1) if 1 - (1 - similarity**d) ** tries >= recall), 1)
+
+
+def shared_prefix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many minima rows of keys have in common from the start."""
+    return np.cumprod(one == other, axis=1).sum(axis=1)
+
+
+def _fixed(column: pa.Array, size: int) -> np.ndarray:
+    """Binary values of one size, as rows of bytes."""
+    _, offsets, data = column.buffers()
+    start = np.frombuffer(offsets, np.int32)[column.offset]
+    return np.frombuffer(data, np.uint8)[start : start + size * len(column)].reshape(-1, size)
+
+
+def _neighbours(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between rows that follow each other; the first and last row of the task come with their keys."""
+        part, last = TaskContext.get().partitionId(), None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if last is None:
+                yield _edge(batch.slice(0, 1), 2 * part)
+            else:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            keys, trie = _fixed(batch["key"], 2 * DEPTH).view(">u2"), batch["trie"].to_numpy()
+            shared = np.where(trie[1:] == trie[:-1], shared_prefix(keys[1:], keys[:-1]), 0)
+            found = np.flatnonzero(shared >= least)
+            nodes = batch["node"]
+            yield pa.RecordBatch.from_arrays(
+                [nodes.take(pa.array(found)), nodes.take(pa.array(found + 1)), pa.array(shared[found], pa.int32()),
+                 pa.nulls(len(found), pa.int32()), pa.nulls(len(found), pa.int32()), pa.nulls(len(found), pa.binary())],
+                names=LINK_COLUMNS,
+            )
+            last = batch.slice(batch.num_rows - 1)
+        if last is not None:
+            yield _edge(last, 2 * part + 1)
+
+    return run
+
+
+LINK_COLUMNS = ["a", "b", "shared", "edge", "trie", "key"]
+
+
+def _edge(row: pa.RecordBatch, place: int) -> pa.RecordBatch:
+    node = row["node"]
+    return pa.RecordBatch.from_arrays(
+        [node, node, pa.array([0], pa.int32()), pa.array([place], pa.int32()), row["trie"], row["key"]], names=LINK_COLUMNS
+    )
 
 
 def candidate_links(classes: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Links (a, b) that connect all classes which share a long enough prefix in any trie."""
-    level = classes.select(F.posexplode("keys").alias("trie", "key"), F.col("class").alias("node"))
-    links = None
-    for length in prefix_lengths(similarity, recall):
-        level = level.withColumn("key", F.substring("key", 1, 2 * length))
-        groups = level.groupBy("trie", "key").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n"))
-        found = (
-            level.join(groups.where("n > 1").drop("n"), ["trie", "key"])
-            .where("node != head")
-            .select(F.col("head").alias("a"), F.col("node").alias("b"))
-        )
-        links = found if links is None else links.union(found)
-        level = groups.select("trie", "key", F.col("head").alias("node"))
-    return links.distinct()
+    least = shortest_prefix(similarity, recall)
+    rows = classes.select(F.posexplode("keys").alias("trie", "key"), F.col("class").alias("node"))
+    order = ["trie", "key", "node"]
+    # Parts of equal size, whatever number of documents share a prefix.
+    tries = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = kept(
+        tries.mapInArrow(_neighbours(least), "a binary, b binary, shared int, edge int, trie int, key binary"), "neighbours"
+    )
+    # Two rows for each task: the last one of a part and the first one of the next are neighbours as well.
+    edges = found.where("edge is not null").orderBy("edge").collect()
+    between = []
+    for one, other in zip(edges[1::2], edges[2::2]):
+        keys = [np.frombuffer(row.key, ">u2")[None] for row in (one, other)]
+        if one.trie == other.trie:
+            between.append((one.a, other.a, int(shared_prefix(*keys)[0])))
+    borders = classes.sparkSession.createDataFrame(between, "a binary, b binary, shared int")
+    pairs = found.where("edge is null").select("a", "b", "shared").union(borders)
+    longest = kept(
+        pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("shared").alias("shared")), "pairs"
+    )
+    counts = {row.shared: row["count"] for row in longest.groupBy("shared").count().collect()}  # one row for each length
+    return longest.where(F.col("shared") >= prefix_length(counts, least, recall)).select("a", "b")
+
+
+def prefix_length(pairs: dict[int, int], least: int, recall: float, depth: int = DEPTH) -> int:
+    """Shorten the prefix from ``depth`` until it misses no more pairs than the recall allows, at most to ``least``.
+
+    ``pairs`` counts the pairs whose longest common prefix has each length, from ``least`` on.
+    """
+    length, missed = depth, sum(n for shared, n in pairs.items() if shared < depth)
+    while length > least and missed > (1 - recall) * sum(pairs.values()):
+        length -= 1
+        missed -= pairs.get(length, 0)
+    return length
 
 
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -201,7 +271,7 @@ def _placed_rows(documents: DataFrame, similarity: float, recall: float) -> Data
     classes = known.groupBy("class").agg(
         F.min(F.struct("doc_id", "print")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")
     )
-    classes = classes.select("class", "first.*", "copies", "keys")
+    classes = kept(classes.select("class", "first.*", "copies", "keys"), "classes")
     groups = kept(components(candidate_links(classes, similarity, recall)), "candidates")
 
     # Members of a large group are dealt over blocks; each pair of blocks is one tile.

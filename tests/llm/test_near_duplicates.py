@@ -1,7 +1,10 @@
 import random
 import re
 
-from answerable.llm.near_duplicates import join_near_duplicates, keep_one_of_each
+import numpy as np
+
+from answerable.llm.graph import components
+from answerable.llm.near_duplicates import DEPTH, TRIES, candidate_links, join_near_duplicates, keep_one_of_each, prefix_length
 
 
 def shingles(text):
@@ -54,3 +57,37 @@ def test_different_texts_with_one_id_are_told_apart(spark):
     rows = [(1, first), (2, first.upper()), (2, other), (2, third), (2, third)]
     left = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, left.collect())) == sorted([(1, first), (2, other), (2, third)])
+
+
+def test_sorted_tries_connect_all_that_share_a_prefix(spark):
+    rng = np.random.default_rng(6)
+    keys = rng.integers(0, 9, (3000, TRIES, DEPTH)).astype(">u2")
+    keys[::3, 2] = keys[0, 2]  # one prefix that a third of all rows share
+    rows = [(i.to_bytes(16, "big"), [k.tobytes() for k in row]) for i, row in enumerate(keys)]
+    classes = spark.createDataFrame(rows, "class binary, keys array<binary>").repartition(5)
+    got = {int.from_bytes(r.node, "big"): r.component for r in components(candidate_links(classes)).collect()}
+    head = list(range(len(rows)))
+
+    def top(i):
+        while head[i] != i:
+            i = head[i]
+        return i
+
+    for trie in range(TRIES):
+        first = {}
+        for i, row in enumerate(rows):
+            one, other = sorted((top(i), top(first.setdefault(row[1][trie][:10], i))))
+            head[other] = one
+    groups = {}
+    for i in range(len(rows)):
+        groups.setdefault(top(i), []).append(i)
+    expected = {i: min(g).to_bytes(16, "big") for g in groups.values() if len(g) > 1 for i in g}
+    assert got == expected
+
+
+def test_prefixes_are_shortened_until_few_pairs_are_missed():
+    assert prefix_length({8: 1000, 7: 4}, 5, 0.995) == 8
+    assert prefix_length({8: 1000, 7: 4, 6: 500}, 5, 0.995) == 6
+    assert prefix_length({8: 1000, 7: 40, 6: 3}, 5, 0.995) == 7
+    assert prefix_length({8: 1000, 7: 40, 6: 30, 5: 20}, 5, 0.995) == 5
+    assert prefix_length({5: 3}, 5, 0.995) == 5 and prefix_length({}, 5, 0.995) == 8
