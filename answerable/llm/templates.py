@@ -104,15 +104,19 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = pa.array(text[used])
             plain = split_words(part["text"], _ALNUM)
             sketch = sketches(plain.hashes, plain.texts, part.num_rows)
+            # Texts without letters or digits are no copies of each other.
+            wordless = np.diff(plain.first) == 0
+            equal = pa.array(part["print"].to_numpy(), mask=wordless)
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"].take(keep),
                     part["uid"].take(keep),
+                    equal.take(keep),
                     pa.array(sketch[text[used]]),
                     pa.array(line[used], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(flat.astype(np.int64))),
                 ],
-                names=["doc_id", "uid", "sketch", "line", "templates"],
+                names=["doc_id", "uid", "print", "sketch", "line", "templates"],
             )
 
 
@@ -139,25 +143,28 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     different documents with the smallest id, one keeps the line.
     """
     uid = F.xxhash64("doc_id", "text")
-    parsed = documents.select(F.col("doc_id").cast("long"), uid.alias("uid"), "text").mapInArrow(
-        _parse,
-        "doc_id long, uid long, sketch long, line int, templates array<long>",
-    )
+    parsed = documents.select(
+        F.col("doc_id").cast("long"), uid.alias("uid"), F.xxhash64("text").alias("print"), "text"
+    ).mapInArrow(_parse, "doc_id long, uid long, print long, sketch long, line int, templates array<long>")
     lines = kept(parsed, "lines")
+    # Most templates occur once, so they are counted alone before anything else of a line is moved.
+    templates = lines.select(F.explode("templates").alias("template"))
+    recurring = kept(templates.groupBy("template").count().where("count > 1").select("template"), "recurring_templates")
     owner = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    recurring = (
-        lines.select("uid", "sketch", owner.alias("owner"), F.explode("templates").alias("template"))
-        .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("n"), F.min_by("uid", "owner").alias("keeper"), F.min_by("sketch", "owner").alias("keeper_sketch"))
-        .where("n > 1")
-        .drop("n")
+    found = kept(
+        lines.select("uid", "print", "sketch", "line", owner.alias("owner"), F.explode("templates").alias("template")).join(
+            recurring, "template", "left_semi"
+        ),
+        "recurring_lines",
     )
-    close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("keeper_sketch"))) < CLOSE_BITS
+    keepers = found.groupBy("template").agg(F.min_by(F.struct("uid", "print", "sketch"), "owner").alias("first"))
+    close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("first.sketch"))) < CLOSE_BITS
+    # Equal texts are known by their hashes; only different ones are ever compared.
     shared = kept(
-        lines.select("uid", "line", "sketch", F.explode("templates").alias("template"))
-        .join(recurring, "template")
-        .where("uid != keeper")
-        .select("uid", "line", "keeper", close.alias("close")),
+        found.join(keepers, "template")
+        .where("uid != first.uid and coalesce(print != first.print, true)")
+        .select("uid", "line", F.col("first.uid").alias("keeper"), close.alias("close"))
+        .distinct(),
         "shared_lines",
     )
     pairs = kept(shared.where("close").select("uid", "keeper").distinct(), "close_pairs")
