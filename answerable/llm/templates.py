@@ -104,15 +104,16 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = pa.array(text[used])
             plain = split_words(part["text"], _ALNUM)
             sketch = sketches(plain.hashes, plain.texts, part.num_rows)
-            # Texts without letters or digits are no copies of each other.
-            wordless = np.diff(plain.first) == 0
-            equal = pa.array(part["print"].to_numpy(), mask=wordless)
+            # A document's hash and sketch come with its first line alone.  Texts without letters or digits are no
+            # copies of each other and have no hash.
+            later = np.diff(text[used], prepend=-1) == 0
+            wordless = (np.diff(plain.first) == 0)[text[used]]
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"].take(keep),
                     part["uid"].take(keep),
-                    equal.take(keep),
-                    pa.array(sketch[text[used]]),
+                    pa.array(part["print"].to_numpy()[text[used]], mask=later | wordless),
+                    pa.array(sketch[text[used]], mask=later),
                     pa.array(line[used], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(flat.astype(np.int64))),
                 ],
@@ -152,23 +153,24 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     recurring = kept(templates.groupBy("template").count().where("count > 1").select("template"), "recurring_templates")
     owner = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     found = kept(
-        lines.select("uid", "print", "sketch", "line", owner.alias("owner"), F.explode("templates").alias("template")).join(
+        lines.select("uid", "line", owner.alias("owner"), F.explode("templates").alias("template")).join(
             recurring, "template", "left_semi"
         ),
         "recurring_lines",
     )
-    keepers = found.groupBy("template").agg(F.min_by(F.struct("uid", "print", "sketch"), "owner").alias("first"))
-    close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("first.sketch"))) < CLOSE_BITS
+    keepers = found.groupBy("template").agg(F.min_by("uid", "owner").alias("keeper"))
+    shared = found.join(keepers, "template").where("uid != keeper").select("uid", "line", "keeper").distinct()
+    shared = kept(shared, "shared_lines")
+
+    known = lines.where("sketch is not null").select("uid", "print", "sketch").dropDuplicates(["uid"])
+    of_keeper = known.toDF("keeper", "keeper_print", "keeper_sketch")
+    pairs = shared.select("uid", "keeper").distinct().join(known, "uid").join(of_keeper, "keeper")
+    close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("keeper_sketch"))) < CLOSE_BITS
     # Equal texts are known by their hashes; only different ones are ever compared.
-    shared = kept(
-        found.join(keepers, "template")
-        .where("uid != first.uid and coalesce(print != first.print, true)")
-        .select("uid", "line", F.col("first.uid").alias("keeper"), close.alias("close"))
-        .distinct(),
-        "shared_lines",
-    )
-    pairs = kept(shared.where("close").select("uid", "keeper").distinct(), "close_pairs")
-    copies = near_duplicates_among(pairs, documents.select(uid.alias("uid"), "text"))
+    equal = F.coalesce(F.col("print") == F.col("keeper_print"), F.lit(False))
+    pairs = kept(pairs.where(close).select("uid", "keeper", equal.alias("equal")), "close_pairs")
+    copies = near_duplicates_among(pairs.where("not equal").drop("equal"), documents.select(uid.alias("uid"), "text"))
+    copies = copies.union(pairs.where("equal").select("uid", "keeper"))
     dropped = shared.join(copies, ["uid", "keeper"], "left_anti").groupBy("uid").agg(F.collect_set("line").alias("dropped"))
     row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
     joined = documents.select(row, uid.alias("uid")).join(dropped, "uid", "left")
