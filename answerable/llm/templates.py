@@ -171,7 +171,9 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     pairs = kept(pairs.where(close).select("uid", "keeper", equal.alias("equal")), "close_pairs")
     copies = near_duplicates_among(pairs.where("not equal").drop("equal"), documents.select(uid.alias("uid"), "text"))
     copies = copies.union(pairs.where("equal").select("uid", "keeper"))
+    # Stored, so that Spark knows its size when it decides whether texts must be shuffled to meet it.
     dropped = shared.join(copies, ["uid", "keeper"], "left_anti").groupBy("uid").agg(F.collect_set("line").alias("dropped"))
+    dropped = kept(dropped, "dropped_lines")
     row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
     joined = documents.select(row, uid.alias("uid")).join(dropped, "uid", "left")
     parts = F.split("row.text", "\n", -1)
