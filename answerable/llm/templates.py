@@ -11,6 +11,8 @@ Of all documents with a template, the one with the smallest id keeps its line.
 others lose it, but for near duplicates of the keeper as a whole, which are left to
 whole-document deduplication.  A sketch of each document finds those that may be near
 duplicates; their shingles are then compared exactly.
+
+What recurs grows with the documents, so joins with it are planned as shuffles at every size.
 """
 
 from __future__ import annotations
@@ -131,7 +133,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_duplicates_among(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (uid, keeper) whose texts are near duplicates; ``texts`` has uid and text."""
     wanted = pairs.select("uid").union(pairs.select("keeper")).distinct()
-    texts = kept(texts.join(wanted, "uid", "left_semi").dropDuplicates(["uid"]), "compared_texts")
+    texts = kept(texts.join(wanted.hint("merge"), "uid", "left_semi").dropDuplicates(["uid"]), "compared_texts")
     keepers = texts.select(F.col("uid").alias("keeper"), F.col("text").alias("keeper_text"))
     return pairs.join(texts, "uid").join(keepers, "keeper").select("uid", "keeper", "text", "keeper_text").mapInArrow(_alike, "uid long, keeper long")
 
@@ -154,7 +156,7 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     owner = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     found = kept(
         lines.select("uid", "line", owner.alias("owner"), F.explode("templates").alias("template")).join(
-            recurring, "template", "left_semi"
+            recurring.hint("merge"), "template", "left_semi"
         ),
         "recurring_lines",
     )
@@ -171,11 +173,10 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     pairs = kept(pairs.where(close).select("uid", "keeper", equal.alias("equal")), "close_pairs")
     copies = near_duplicates_among(pairs.where("not equal").drop("equal"), documents.select(uid.alias("uid"), "text"))
     copies = copies.union(pairs.where("equal").select("uid", "keeper"))
-    # Stored, so that Spark knows its size when it decides whether texts must be shuffled to meet it.
     dropped = shared.join(copies, ["uid", "keeper"], "left_anti").groupBy("uid").agg(F.collect_set("line").alias("dropped"))
     dropped = kept(dropped, "dropped_lines")
     row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
-    joined = documents.select(row, uid.alias("uid")).join(dropped, "uid", "left")
+    joined = documents.select(row, uid.alias("uid")).join(dropped.hint("merge"), "uid", "left")
     parts = F.split("row.text", "\n", -1)
     rest = F.filter(parts, lambda _, i: ~F.array_contains("dropped", i))
     return joined.select(
