@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerable.functions.hashing import token_buckets
+from answerable.functions.hashing import token_bucket, token_buckets
 
 DEFAULT_MODEL_ID = 41002
 MAX_NUM_FEATURES = 1 << 22  # the weight array in a plan stays below 32 MiB
@@ -92,6 +92,25 @@ def probability_of(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+def strongest_buckets(df: DataFrame, weights: DataFrame, model: StoredModel, key: str, top: int = 5,
+                      tokens_col: str = "token_features") -> DataFrame:
+    """The ``top`` buckets that move each row's margin most, with the tokens that fell into them.
+
+    A bucket contributes its weight times its number of tokens.  Buckets without a
+    contribution are left out; ties go to the lower bucket.  ``key`` must be unique.
+    """
+    tokens = df.select(key, F.explode(tokens_col).alias("token"))
+    buckets = (
+        tokens.select(key, "token", token_bucket("token", model.num_features).alias("bucket"))
+        .groupBy(key, "bucket")
+        .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("token")).alias("words"))
+    )
+    weighed = buckets.withColumn("contribution", F.col("n") * F.get(model_weights(weights, model), F.col("bucket")))
+    order = Window.partitionBy(key).orderBy(F.abs("contribution").desc(), "bucket")
+    ranked = weighed.where(F.col("contribution") != 0).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select(key, "rank", "bucket", "contribution", "words")
+
+
 def correct(label: str = "outcome", prediction: str = "prediction") -> Column:
     return (F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double")
 

@@ -130,6 +130,15 @@ def score_request_batch(spark: SparkSession, tables_dir: str, model_id: int = DE
     return score_requests(requests, spark, tables_dir, model_id)
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL_ID,
+                        top: int = 5) -> DataFrame:
+    """The words that moved each request's score most: above 0 towards an answer, below 0 against one."""
+    requests = request_source.parse_requests(read_table(spark, tables_dir, "predict_requests")).where("valid")
+    tokens = with_tokens(requests.select("request_id", clean_html("question").alias("question")), spark, tables_dir)
+    model = _model(spark, tables_dir, model_id)
+    return scoring.strongest_buckets(tokens, _weights(spark, tables_dir), model, "request_id", top)
+
+
 def score_request_batch_job(spark: SparkSession, tables_dir: str, replies_path: str, quarantine_path: str,
                             model_id: int = DEFAULT_MODEL_ID) -> tuple[str, str]:
     """Write replies and quarantined requests to their own tables."""

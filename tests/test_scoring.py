@@ -44,3 +44,30 @@ def test_replies_and_blank_text(spark):
     rows = replies.collect()
     assert rows and all(r.reply in ('{"prediction":"1.0"}', '{"prediction":"0.0"}') for r in rows)
     assert len({r.request_id for r in rows}) == len(rows)
+
+
+def test_explanations_add_up_to_the_margin(spark, sf001):
+    from answerable.functions.cleaning import clean_html
+    from answerable.plans.common import with_tokens
+
+    con = duckdb.connect()
+    intercept, width = con.execute(f"SELECT intercept, num_features FROM '{sf001}/models.parquet' WHERE model_id = 41002").fetchone()
+    weights = dict(con.execute(f"SELECT bucket, idf * coefficient FROM '{sf001}/model_weights.parquet' WHERE model_id = 41002").fetchall())
+    valid = scoring.parse_requests(spark, sf001).where("valid").select("request_id", clean_html("question").alias("question"))
+    expected = {}
+    for row in with_tokens(valid, spark, sf001).select("request_id", "token_features").collect():
+        buckets = {}
+        for token in row.token_features:
+            buckets.setdefault(int(hashlib.md5(token.encode()).hexdigest()[:8], 16) % width, []).append(token)
+        for bucket, words in buckets.items():
+            if moved := len(words) * weights.get(bucket, 0.0):
+                expected.setdefault(row.request_id, []).append((-abs(moved), bucket, moved, sorted(set(words))))
+    shown = {(r.request_id, r["rank"]): r for r in scoring.explain_predictions(spark, sf001).collect()}
+    assert len(shown) == sum(min(5, len(own)) for own in expected.values()) > 0
+    for request, own in expected.items():
+        for rank, (_, bucket, moved, words) in enumerate(sorted(own)[:5], 1):
+            got = shown[request, rank]
+            assert (got.bucket, got.words) == (bucket, words) and math.isclose(got.contribution, moved)
+    whole = scoring.explain_predictions(spark, sf001, top=width).groupBy("request_id").agg({"contribution": "sum"}).collect()
+    chance = {r.request_id: r.probability for r in scoring.score_request_batch(spark, sf001).collect()}
+    assert all(math.isclose(1 / (1 + math.exp(-intercept - total)), chance[request]) for request, total in whole)
