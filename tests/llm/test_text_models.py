@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from answerable.llm.language import Pieces, forward, learn_languages, predict_language, read_pieces
 from answerable.llm.neighbours import nearest
-from answerable.llm.perplexity import _COUNTED, _count, score_texts
+from answerable.llm.perplexity import _PACKET, _encode, alone, reseat, score_texts
 from answerable.llm.templates import drop_recurring_lines
 from answerable.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -87,9 +87,48 @@ def test_each_context_learns_for_itself(spark):
 
 def test_a_frequent_word_moves_as_few_cells(spark):
     table = spark.createDataFrame([(i, "the " * 5000, True) for i in range(40)], "doc_id long, text string, taught boolean").coalesce(1)
-    cells = table.mapInArrow(_count, _COUNTED).where("place is not null").collect()
     # The word after itself and after an end, and the end after the word.
-    assert sorted(r.n for r in cells) == [40, 40, 40 * 4999]
+    assert [r.size for r in table.mapInArrow(_encode, _PACKET).collect()] == [3]
+
+
+def test_reseating_follows_the_exact_distribution_of_tables():
+    discount, weight, n = 0.4, 0.8, 5
+    # All ways to seat the customers one after another, with the weight of each.
+    ways = {(1,): weight}
+    for _ in range(n - 1):
+        more = Counter()
+        for sizes, chance in ways.items():
+            more[(*sizes, 1)] += chance * weight
+            for i, size in enumerate(sizes):
+                more[(*sizes[:i], size + 1, *sizes[i + 1 :])] += chance * (size - discount)
+        ways = more
+    exact = np.bincount([len(s) for s in ways], list(ways.values()))
+    three = {s: c for s, c in ways.items() if len(s) == 3}
+    expected = sum(c * s.count(1) / n for s, c in three.items()) / sum(three.values())
+    assert alone(discount)[n, 3] == pytest.approx(expected)
+    rng, tables = np.random.default_rng(4), np.ones(200_000, np.int64)
+    for _ in range(20):
+        tables = reseat(rng, np.full(len(tables), n), tables, np.full(len(tables), weight), discount)
+    assert np.bincount(tables) / len(tables) == pytest.approx(exact / exact.sum(), abs=0.006)
+
+
+def test_many_groups_score_like_one(spark, monkeypatch):
+    from answerable.llm import perplexity
+
+    rng = random.Random(9)
+    # The word "the" comes before a third of all others.
+    word = lambda: f"w{int(rng.paretovariate(0.6)) % 3000}"
+    rows = [(i, " ".join(("the " if rng.random() < 0.5 else "") + word() for _ in range(200))) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    taught = F.col("doc_id") % 5 != 1
+    one = {r.doc_id: r for r in score_texts(table, taught).collect()}
+    monkeypatch.setattr(perplexity, "GROUP_CELLS", 4000)
+    many = {r.doc_id: r for r in score_texts(table, taught).collect()}
+    assert one.keys() == many.keys()
+    for i, row in one.items():
+        assert many[i].base_score == pytest.approx(row.base_score) and many[i].n_known == row.n_known
+        assert many[i].score == pytest.approx(row.score, rel=0.02)
+    assert score_texts(table.limit(0), taught).count() == 0
 
 
 def test_recurring_lines_stay_in_one_document(spark):
