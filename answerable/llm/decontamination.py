@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerable.llm.storage import beside_row, whole_row
 from answerable.llm.words import blocks, byte_class, mix, split_words
 
 WINDOW_WORDS = 10
@@ -171,9 +172,9 @@ def find_benchmark(
     The benchmark is searched in parts of ``pattern_bytes``, one after another over the same
     rows, so that what a task holds does not grow with the benchmark.
     """
-    schema = f"row {documents.schema.simpleString()}, n_words long, hits array<long>, items array<string>"
+    columns = "n_words long, hits array<long>, items array<string>"
     found = documents.select(
-        F.struct(*[documents[c] for c in documents.columns]).alias("row"),
+        whole_row(documents),
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<long>").alias("hits"),
         F.array().cast("array<string>").alias("items"),
@@ -181,7 +182,7 @@ def find_benchmark(
     )
     for ids, texts, last in _parts(benchmark, pattern_bytes):
         patterns = documents.sparkSession.sparkContext.broadcast(build_patterns(texts, window))
-        found = found.mapInArrow(_search(patterns, ids, last), schema if last else f"{schema}, text string")
+        found = found.mapInArrow(_search(patterns, ids, last), beside_row(documents, columns if last else f"{columns}, text string"))
     return found.withColumn("items", F.array_sort(F.array_distinct("items")))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerable.llm.storage import kept
+from answerable.llm.storage import beside_row, kept, whole_row
 from answerable.llm.words import Words, blocks, byte_class, byte_codes, hash_between, hash_runs, prefix_sums, split_words
 
 # Documents per language that the piece probabilities are learned from at most.
@@ -199,16 +199,16 @@ def learn_languages(
     """The languages, sorted, and the probability of each piece (rows) in each of them (columns).
 
     Learned from the ``text`` and ``lang`` of at most about ``max_documents`` documents per
-    language, picked by a hash of their text.  Rows where either is null teach nothing.
+    language, picked by a hash of their id and text.  Rows where either is null teach nothing.
     """
     context = documents.sparkSession.sparkContext
-    labelled = documents.where("text is not null and lang is not null").select("text", "lang")
+    labelled = documents.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     langs = sorted(counts)
     if not langs:
         return [], np.zeros((len(pieces) + 1, 0))
     share = F.create_map(*[F.lit(x) for lang in langs for x in (lang, min(1.0, max_documents / counts[lang]))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(draw < share[F.col("lang")])
     words = kept(
         sample.mapInArrow(_count_words, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")),
@@ -285,12 +285,12 @@ def predict_language(documents: DataFrame, pieces: list[bytes], langs: list[str]
     no language was learned.  Equal probabilities go to the first language by name.
     """
     context = documents.sparkSession.sparkContext
-    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
+    row = whole_row(documents)
     if not langs:
         return documents.select(row, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     rows = documents.select(row, "text").mapInArrow(
         _predict(context.broadcast(pieces), langs, context.broadcast(chances)),
-        f"row {documents.schema.simpleString()}, lang_pred string, score double",
+        beside_row(documents, "lang_pred string, score double"),
     )
     lettered = F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False))
     return rows.select(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerable.llm.graph import components
-from answerable.llm.storage import kept
+from answerable.llm.storage import kept, whole_row
 from answerable.llm.words import Words, blocks, byte_class, hash_between, mix, prefix_sums, split_words
 
 SHINGLE_WORDS = 5
@@ -336,7 +336,7 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     one stays if the document does.  Rows without an id all stay."""
     placed = _placed_rows(documents, SIMILARITY, RECALL)
     going = placed.where("doc_id != class_id or print != class_print").select("doc_id", "print").distinct()
-    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
+    row = whole_row(documents)
     keyed = documents.select(row, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"))
     left = keyed.join(going, ["doc_id", "print"], "left_anti")
     # The join has brought equal rows together, so that counting them moves nothing.

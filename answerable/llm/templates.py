@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerable.llm.near_duplicates import alike
-from answerable.llm.storage import kept
+from answerable.llm.storage import kept, whole_row
 from answerable.llm.words import blocks, byte_class, hash_spans, mix, split_words, text_bytes
 
 LEADING_WORDS = 2
@@ -175,7 +175,7 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     copies = copies.union(pairs.where("equal").select("uid", "keeper"))
     dropped = shared.join(copies, ["uid", "keeper"], "left_anti").groupBy("uid").agg(F.collect_set("line").alias("dropped"))
     dropped = kept(dropped, "dropped_lines")
-    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
+    row = whole_row(documents)
     joined = documents.select(row, uid.alias("uid")).join(dropped.hint("merge"), "uid", "left")
     parts = F.split("row.text", "\n", -1)
     rest = F.filter(parts, lambda _, i: ~F.array_contains("dropped", i))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerable.llm.storage import beside_row, whole_row
 from answerable.llm.words import Words, blocks, byte_class, hash_runs, mix, split_words
 
 BUCKET_BITS = 20
@@ -145,9 +146,9 @@ def score_toxicity(documents: DataFrame, weights: DataFrame) -> DataFrame:
     """
     rows = weights.toArrow()  # at most 2**20 + 1 rows, a few thousand as a rule
     learned = documents.sparkSession.sparkContext.broadcast((rows["bucket"].to_numpy(), rows["weight"].to_numpy()))
-    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
+    row = whole_row(documents)
     return documents.select(row, "text").mapInArrow(
-        _score(learned), f"row {documents.schema.simpleString()}, score double"
+        _score(learned), beside_row(documents, "score double")
     )
 
 
