@@ -85,12 +85,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             general = 2 * (constant[last] - constant[first]) >= count
             tokens = np.where(field & np.repeat(general, count), _FIELD, words.hashes)
             whole = hash_spans(tokens, first, last)
-            leaf = mix(hash_spans(tokens, first, first + np.minimum(LEADING_WORDS, count)) + count.astype(np.uint64))
+            leading = np.minimum(LEADING_WORDS, count)
+            leaf = mix(hash_spans(tokens, first, first + leading) + count.astype(np.uint64))
             keys, used_keys = [mix(whole ^ leaf)], [count > SHORT_LINE]
-            rest = count - LEADING_WORDS
+            rest = count - leading
             for quarter in range(4):
-                a = first + LEADING_WORDS + rest * quarter // 4
-                b = first + LEADING_WORDS + rest * (quarter + 1) // 4
+                a = first + leading + rest * quarter // 4
+                b = first + leading + rest * (quarter + 1) // 4
                 outside = constant[last] - constant[b] + constant[a] - constant[first]
                 used_keys.append((count >= LONG_LINE) & (2 * outside >= count))
                 long = np.flatnonzero(used_keys[-1])

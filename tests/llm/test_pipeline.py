@@ -51,6 +51,13 @@ def test_a_stage_drops_what_it_should_and_keeps_all_columns(spark, tables, stage
         assert row.text == (texts[i].split("\n")[0] if stage == "line_deduplication" and i == 71 else texts[i])
 
 
+def test_recurring_lines_are_dropped_where_the_last_text_ends_in_a_single_word(spark, tables):
+    rows = [(i, f"{PASSAGE}\n{prose(30)}\nend", 1) for i in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long").coalesce(1)
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_recurring_lines(spark, docs, tables[0]).collect()}
+    assert left == {1: rows[0][1], 2: rows[1][1].split("\n", 1)[1]}
+
+
 def test_stages_take_empty_tables(spark, tables):
     none = spark.read.parquet(f"{tables[0]}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
