@@ -185,6 +185,14 @@ def test_rows_of_numbers_recur_only_if_the_numbers_do(spark):
     assert got == {i: t + [same] * (i == 0) for i, t in enumerate(tables)}
 
 
+@pytest.mark.parametrize("ending", ["end", "the end", "it is the end"])
+def test_texts_may_end_in_a_short_line(spark, ending):
+    line = "this line of seven words comes twice"
+    table = spark.createDataFrame([(i, f"{line}\nonly text{i}\n{ending}") for i in "12"], "doc_id string, text string").coalesce(1)
+    got = {r.row.doc_id: r.n_lines for r in drop_recurring_lines(table).collect()}
+    assert got == {"1": 3, "2": 3}
+
+
 def test_most_of_the_nearest_vectors_are_found(spark):
     points = np.random.default_rng(6).normal(size=(1500, 16))
     points[100:140] = points[0]
