@@ -92,3 +92,17 @@ def test_sessions_with_late_rows_equal_a_plain_loop(spark, scratch):
         parsed = parse_requests(spark.createDataFrame(landed, schema)).collect()
         assert run() == _plain_sessions(parsed)
     assert run() == _plain_sessions(parsed)
+
+
+def test_state_has_no_more_partitions_than_cores_can_use(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(100).write.parquet(f"{scratch}/landing")
+    counts = spark.readStream.schema("id long").parquet(f"{scratch}/landing").groupBy("id").count()
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        run_available(counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: batch.collect()), f"{scratch}/cp")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = [f for f in os.listdir(f"{scratch}/cp/state/0") if f.isdigit()]
+    assert len(state) == 2 * spark.sparkContext.defaultParallelism
