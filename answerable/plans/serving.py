@@ -37,7 +37,7 @@ def fit_daily_models(pages: DataFrame, words: list[str], root: str, seed: int =
     """Fit and save one TF-IDF logistic model for each run_date of ``pages``, from that day's train rows alone.
 
     A day whose train rows lack one of the outcomes has no model.  Texts of all days are
-    parsed, split and counted in one pass.
+    parsed, split and counted in one pass, and several models are fitted at a time.
     """
     spark = pages.sparkSession
     items = page_source.explode_items(page_source.chosen_landings(page_source.parse_landings(pages)))
@@ -47,12 +47,11 @@ def fit_daily_models(pages: DataFrame, words: list[str], root: str, seed: int =
     counted = models.count_terms(train, words)
     outcomes = counted.rows.groupBy("run_date").agg(F.min("outcome").alias("low"), F.max("outcome").alias("high"))
     days = {r.run_date: False for r in pages.select("run_date").distinct().collect()}
-    for row in outcomes.collect():  # one row for each crawl day
-        if row.low < row.high:
-            rows = counted.rows.where(F.col("run_date") == F.lit(row.run_date))
-            fitted = models.fit_on_counts(models.CountedExamples(counted.stages, rows))
-            store.save_model(fitted.model, _model_path(root, row.run_date))
-            days[row.run_date] = True
+    fit = sorted(r.run_date for r in outcomes.where("low < high").collect())  # at most one row for each crawl day
+    models.fit_each(
+        counted, "run_date", fit, lambda day, fitted: store.save_model(fitted.model, _model_path(root, day))
+    )
+    days |= dict.fromkeys(fit, True)
     catalog = spark.createDataFrame([(has, day) for day, has in days.items()], CATALOG)
     catalog.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
         f"{root}/catalog"
@@ -72,11 +71,13 @@ def day_in_force(day: F.Column, days: list) -> F.Column:
 
 def served_weights(spark: SparkSession, root: str, days: list) -> DataFrame:
     """model_date, intercept and weights (idf times coefficient of each bucket) of the saved models of ``days``."""
-    rows = []
-    for day in days:
+
+    def read(day) -> tuple:
         *_, idf, logistic = store.load_model(_model_path(root, day), spark).stages
         weights = idf.idf.toArray() * logistic.coefficients.toArray()
-        rows.append((day, float(logistic.intercept), weights.tolist()))
+        return day, float(logistic.intercept), weights.tolist()
+
+    rows = models.several_at_once(spark, read, days)
     return spark.createDataFrame(rows, "model_date DATE, intercept DOUBLE, weights ARRAY<DOUBLE>")
 
 
