@@ -76,6 +76,22 @@ def _route(centres: np.ndarray, sizes: dict[str, np.ndarray], k: int, probes: in
     return cells
 
 
+def best_of_each(close: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of the ``k`` greatest values in each row, ties to the first column.
+
+    Equal vectors must tie exactly, whatever block they stand in, so values are rounded to 12
+    digits.  Only those near a row's k-th greatest value or above it are rounded and sorted.
+    """
+    k = min(k, close.shape[1])
+    least = np.partition(close, -k, axis=1)[:, -k] - 1e-11
+    row, column = np.nonzero(close >= least[:, None])
+    value = np.round(close[row, column], 12)
+    order = np.lexsort((column, -value, row))
+    row, column, value = row[order], column[order], value[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[best], column[best], value[best]
+
+
 def _compare(k: int):
     """The ``k`` best candidates of each query, for each pair of blocks."""
 
@@ -88,10 +104,8 @@ def _compare(k: int):
                 order = np.argsort(ids)
                 a, b = matrix(asked), matrix(answers)[order]
                 lengths = np.linalg.norm(a, axis=1)[:, None] * np.linalg.norm(b, axis=1)
-                # Equal vectors must tie exactly, whatever block they stand in.
-                close = np.round(a @ b.T / lengths, 12)
-                best = np.argsort(-close, axis=1, kind="stable")[:, :k]
-                columns = [np.repeat(asked.field("id").to_numpy(), best.shape[1]), ids[order][best].ravel(), np.take_along_axis(close, best, 1).ravel()]
+                row, column, close = best_of_each(a @ b.T / lengths, k)
+                columns = [asked.field("id").to_numpy()[row], ids[order][column], close]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["query_id", "id", "similarity"])
 
     return run

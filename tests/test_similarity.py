@@ -57,3 +57,13 @@ def test_many_cells_miss_few_neighbours_and_always_fill_up(spark, monkeypatch):
     hits = sum(len({other for _, other in own} & got.get(query, set())) for query, own in expected.items())
     assert hits >= 0.95 * len(rows)
     assert similarity.most_similar(asked, answers.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("k", [1, 5, 300])
+def test_best_values_equal_those_of_a_full_sort(k):
+    close = np.random.default_rng(4).integers(-9, 10, (40, 200)) / 9
+    close[:, ::3] += 1e-15
+    row, column, value = similarity.best_of_each(close, k)
+    order = np.argsort(-np.round(close, 12), axis=1, kind="stable")[:, :k]
+    assert (column.reshape(order.shape) == order).all() and (row == np.repeat(np.arange(40), order.shape[1])).all()
+    assert (value == np.round(close, 12)[row, column]).all()
