@@ -1,6 +1,7 @@
 """Streaming jobs against their batch counterparts, across a stop and restart."""
 
 import os
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -106,3 +107,33 @@ def test_state_has_no_more_partitions_than_cores_can_use(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     state = [f for f in os.listdir(f"{scratch}/cp/state/0") if f.isdigit()]
     assert len(state) == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_queries_started_side_by_side_leave_the_settings_alone(spark):
+    seen = []
+
+    class SlowQuery:
+        """Takes a while to start, as a query with a large checkpoint does."""
+
+        def option(self, *_):
+            return self
+
+        def trigger(self, **_):
+            return self
+
+        def start(self):
+            time.sleep(0.2 * (1 + len(seen)))
+            seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+            return self
+
+        def awaitTermination(self):
+            pass
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        models.several_at_once(spark, lambda i: time.sleep(i / 20) or run_available(SlowQuery(), "unused", spark), range(3))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen == [str(2 * spark.sparkContext.defaultParallelism)] * 3
